@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -79,3 +79,22 @@ def make_read_only(spark: SparkSession, path: str) -> None:
     it = fs.listFiles(p, True)
     while it.hasNext():
         fs.setPermission(it.next().getPath(), perm)
+
+
+_materialized = {"n": 0, "run": None}
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, and in addition the result's
+    statistics are those of the written files, so iterative jobs that join a
+    table with facts derived from itself keep sane size estimates.
+    """
+    spark = df.sparkSession
+    if _materialized["run"] is None:
+        _materialized["run"] = new_run_id()
+    _materialized["n"] += 1
+    path = work_dir(spark, "intermediate", _materialized["run"], f"t{_materialized['n']:05d}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
