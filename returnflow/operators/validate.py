@@ -8,6 +8,7 @@ has an empty reason.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from returnflow.config import DEFAULT_AS_OF
 from returnflow.contracts import CODE, LINE_NO, REPORT_DATE, DatasetContract
+from returnflow.contracts import DatasetContract as Contract
 from returnflow.functions.parsing import (
     cast_line_no,
     cast_measure,
@@ -65,42 +67,72 @@ def helper_columns(contract: DatasetContract) -> list[str]:
     return [P_DATE, P_LINE, *[measure_helper(m.raw) for m in contract.measures]]
 
 
-def rule_messages(contract: DatasetContract, as_of: date = DEFAULT_AS_OF) -> list[Column]:
+def rule_messages(contract: DatasetContract, as_of: date = DEFAULT_AS_OF,
+                  raw: Callable[[str], Column] | None = None) -> list[Column]:
     """One Column per rule (1, 2, 6, 7, 8, 9), each a message or NULL.
 
-    Expects the helper columns added by :func:`parse_raw`.
+    By default it reads the helper columns added by :func:`parse_raw`.  With
+    ``raw`` (a function from raw column name to Column) it parses inline, so
+    rows held in another shape (for example a map of fields) can be judged
+    in the same projection.
     """
-    code = F.col(CODE)
-    parsed_date = F.col(P_DATE)
+    if raw is None:
+        col = F.col
+        parsed_date, line = F.col(P_DATE), F.col(P_LINE)
 
+        def measure(name: str) -> Column:
+            return F.col(measure_helper(name))
+    else:
+        col = raw
+        parsed_date, line = parse_report_date(raw(REPORT_DATE)), cast_line_no(raw(LINE_NO))
+
+        def measure(name: str) -> Column:
+            m = contract.measure(name)
+            return parse_amount(raw(name)) if m.formatted else cast_measure(raw(name))
+
+    code = col(CODE)
     r1 = F.when(code.isNull() | (F.trim(code) == ""), F.lit("Null institution_id"))
     r2 = (F.when(parsed_date.isNull(), F.lit("Invalid date"))
           .when(parsed_date > F.lit(as_of), F.lit("Future date")))
 
     checks: list[Column] = []
-    for raw in contract.negative_checks:
-        label = contract.measure(raw).label
-        checks.append(F.when(F.col(measure_helper(raw)) < 0,
+    for name in contract.negative_checks:
+        label = contract.measure(name).label
+        checks.append(F.when(measure(name) < 0,
                              F.lit(contract.negative_message.format(col=label))))
-    for raw in contract.non_numeric_checks:
-        label = contract.measure(raw).label
-        checks.append(F.when(F.col(measure_helper(raw)).isNull(),
+    for name in contract.non_numeric_checks:
+        label = contract.measure(name).label
+        checks.append(F.when(measure(name).isNull(),
                              F.lit(contract.non_numeric_message.format(col=label))))
     r6 = F.coalesce(*checks) if checks else F.lit(None).cast("string")
 
     r7 = F.when(code.isNotNull() & ~code.rlike(_CODE_PATTERN),
                 F.lit("Invalid institution_id format"))
-    r8 = F.when(F.col(P_LINE) <= 0, F.lit("Invalid DESCRIPTIONNO"))
+    r8 = F.when(line <= 0, F.lit("Invalid DESCRIPTIONNO"))
 
     rules = [r1, r2, r6, r7, r8]
     if contract.dash_pair:
-        a, b = (F.col(x) for x in contract.dash_pair)
+        a, b = (col(x) for x in contract.dash_pair)
         mixed = (F.trim(a) == "-") != (F.trim(b) == "-")
         rules.append(F.when(a.isNotNull() & b.isNotNull() & mixed, F.lit(
             f"Inconsistent dash values between {contract.dash_pair[0]} and {contract.dash_pair[1]}")))
     return rules
 
 
+def reason_by_dataset(dataset: Column, raw: Callable[[Contract, str], Column],
+                      contracts, as_of: date = DEFAULT_AS_OF) -> Column:
+    """Quarantine reason for rows of mixed datasets, chosen by ``dataset``.
+
+    ``raw(contract, name)`` gives the raw field of a row; rows of unknown
+    datasets get NULL.
+    """
+    expr = None
+    for c in contracts:
+        reason = F.concat_ws(" | ", *rule_messages(c, as_of, lambda n, c=c: raw(c, n)))
+        expr = F.when(dataset == c.name, reason) if expr is None else expr.when(dataset == c.name, reason)
+    return expr
+
+
 def quarantine_reason(contract: DatasetContract, as_of: date = DEFAULT_AS_OF) -> Column:
     """All messages of a row joined with `` | ``; empty when the row is clean."""
     return F.concat_ws(" | ", *rule_messages(contract, as_of))
