@@ -17,17 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS = 64
-
+from returnflow.operators.joins import join_on_keys
 
-def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"__s_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*[f"__s_{k}" for k in keys])
+_BUCKETS = 64
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], fraction: float,
@@ -46,18 +38,18 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], fraction: float,
     margin = F.lit(6.0) * F.sqrt(k) + F.lit(10.0)
     counts = counts.select(*strata, "stratum_rows", k.alias("k"),
                            F.least(F.lit(1.0), (k + margin) / F.col("stratum_rows")).alias("t"))
-    rows = _key_join(keyed, counts, strata)
+    rows = join_on_keys(keyed, counts, strata)
 
     first = rows.where(F.col("__u") < F.col("t"))
     short = (first.groupBy(*strata).agg(F.count(F.lit(1)).alias("c"), F.first("k").alias("k"))
              .where(F.col("c") < F.col("k")).select(*strata))
-    rescued = _key_join(rows.where(F.col("__u") >= F.col("t")), short, strata)
+    rescued = join_on_keys(rows.where(F.col("__u") >= F.col("t")), short, strata)
     cand = first.unionByName(rescued)
 
     # Exact cut: the k-th smallest key = the (c - k + 1)-th largest candidate key.
     sizes = cand.groupBy(*strata).agg(F.count(F.lit(1)).alias("c"), F.first("k").alias("k"))
     sizes = sizes.withColumn("top", F.col("c") - F.col("k") + 1)
-    tops = _key_join(cand.select(*strata, "__u"), sizes.select(*strata, "top"), strata)
+    tops = join_on_keys(cand.select(*strata, "__u"), sizes.select(*strata, "top"), strata)
     tops = tops.withColumn("__b", F.abs(F.xxhash64(F.col("__u"))) % _BUCKETS)
     per_bucket = tops.withColumn("__r", F.row_number().over(
         Window.partitionBy(*strata, "__b").orderBy(F.col("__u").desc()))).where(F.col("__r") <= F.col("top"))
@@ -65,5 +57,5 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], fraction: float,
         Window.partitionBy(*strata).orderBy(F.col("__u").desc()))).where(F.col("__r") == F.col("top"))
     cuts = overall.select(*strata, F.col("__u").alias("cut"))
 
-    picked = _key_join(cand, cuts, strata).where(F.col("__u") <= F.col("cut"))
+    picked = join_on_keys(cand, cuts, strata).where(F.col("__u") <= F.col("cut"))
     return picked.select(*cols, "stratum_rows")
