@@ -16,8 +16,13 @@ from pyspark.sql.types import DecimalType
 MEASURE_TYPE = DecimalType(20, 2)
 TOTAL_TYPE = DecimalType(30, 2)
 
-# Accepted reporting-date layouts, tried in this order.
-DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
+# Accepted reporting-date layouts, tried in this order, each with the exact
+# shape of text it can read (checked first, so the date parser never has to
+# fail on text of another shape).
+DATE_FORMATS = (
+    ("M/d/yyyy", r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
+    ("yyyy-MM-dd", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+)
 
 _EDGE_SPACE = r"\A[\s\p{Cntrl}]+|[\s\p{Cntrl}]+\z"
 _NUMBER_WITH_FRACTION = r"\A([+-]?)([0-9]*)(?:\.[0-9]*)?\z"
@@ -34,7 +39,7 @@ def parse_report_date(c: Column | str) -> Column:
     else is NULL.
     """
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in DATE_FORMATS])
+    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_date(c, fmt)) for fmt, shape in DATE_FORMATS])
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -59,12 +64,14 @@ def cast_line_no(c: Column | str) -> Column:
     Surrounding white space is ignored; text that is not a plain decimal
     number, or does not fit an int, is NULL.
     """
-    s = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    raw = _col(c)
+    s = F.regexp_replace(raw, _EDGE_SPACE, "")
     sign = F.regexp_extract(s, _NUMBER_WITH_FRACTION, 1)
     digits = F.regexp_extract(s, _NUMBER_WITH_FRACTION, 2)
     readable = s.rlike(_NUMBER_WITH_FRACTION) & s.rlike("[0-9]")
     whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(readable, whole.try_cast("int"))
+    # Plain integers (nearly every line) take the direct cast; the rest are parsed.
+    return F.coalesce(raw.try_cast("int"), F.when(readable, whole.try_cast("int")))
 
 
 def normalize_label(c: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnflow.contracts import CONTRACTS, DatasetContract
 
@@ -11,13 +12,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer tasks than there are cores.
 
+    A large input already splits into many tasks and is returned untouched;
+    a small one (a single file or row group) would otherwise run all its
+    parsing in one task.  Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing the whole row is deterministic on retry without the local
+        # sort that round-robin needs, and spreads repeated keys evenly.
+        return df.repartition(cores, *[F.col(c) for c in df.columns])
+    return df
 
-def read_returns(spark: SparkSession, folder: str, contract: DatasetContract) -> DataFrame:
+
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
+    """A stored table; with ``balance`` small scans are spread over all cores."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if balance else df
+
+
+def read_returns(spark: SparkSession, folder: str, contract: DatasetContract,
+                 balance: bool = True) -> DataFrame:
     """The Bronze rows of one dataset: raw strings plus lineage."""
-    return read_table(spark, folder, contract.table)
+    return read_table(spark, folder, contract.table, balance)
 
 
 def read_all_returns(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
