@@ -54,21 +54,46 @@ def align_raw(df: DataFrame, contract: DatasetContract) -> DataFrame:
 def parse_raw(df: DataFrame, contract: DatasetContract) -> DataFrame:
     """Add the typed values every rule and the Silver projection need."""
     df = align_raw(df, contract)
-    helpers = {
-        P_DATE: parse_report_date(REPORT_DATE),
-        P_LINE: cast_line_no(LINE_NO),
-    }
-    for m in contract.measures:
-        helpers[measure_helper(m.raw)] = parse_amount(m.raw) if m.formatted else cast_measure(m.raw)
-    return df.withColumns(helpers)
+
+    def build():
+        helpers = {
+            P_DATE: parse_report_date(REPORT_DATE),
+            P_LINE: cast_line_no(LINE_NO),
+        }
+        for m in contract.measures:
+            helpers[measure_helper(m.raw)] = parse_amount(m.raw) if m.formatted else cast_measure(m.raw)
+        return helpers
+
+    return df.withColumns(_memo(("helpers", contract.name), build))
 
 
 def helper_columns(contract: DatasetContract) -> list[str]:
     return [P_DATE, P_LINE, *[measure_helper(m.raw) for m in contract.measures]]
 
 
+_built: dict[tuple, object] = {}
+
+
+def _memo(key: tuple, build: Callable[[], object]):
+    """Reuse Column expressions built for the same contract in this Spark context."""
+    from pyspark import SparkContext
+
+    full = (id(SparkContext._active_spark_context), *key)
+    if full not in _built:
+        _built[full] = build()
+    return _built[full]
+
+
 def rule_messages(contract: DatasetContract, as_of: date = DEFAULT_AS_OF,
                   raw: Callable[[str], Column] | None = None) -> list[Column]:
+    """One Column per rule (1, 2, 6, 7, 8, 9), each a message or NULL; see :func:`_rule_messages`."""
+    if raw is None:
+        return _memo(("rules", contract.name, as_of), lambda: _rule_messages(contract, as_of, None))
+    return _rule_messages(contract, as_of, raw)
+
+
+def _rule_messages(contract: DatasetContract, as_of: date = DEFAULT_AS_OF,
+                   raw: Callable[[str], Column] | None = None) -> list[Column]:
     """One Column per rule (1, 2, 6, 7, 8, 9), each a message or NULL.
 
     By default it reads the helper columns added by :func:`parse_raw`.  With
@@ -135,12 +160,14 @@ def reason_by_dataset(dataset: Column, raw: Callable[[Contract, str], Column],
 
 def quarantine_reason(contract: DatasetContract, as_of: date = DEFAULT_AS_OF) -> Column:
     """All messages of a row joined with `` | ``; empty when the row is clean."""
-    return F.concat_ws(" | ", *rule_messages(contract, as_of))
+    return _memo(("reason", contract.name, as_of),
+                 lambda: F.concat_ws(" | ", *rule_messages(contract, as_of)))
 
 
 def is_clean(contract: DatasetContract, as_of: date = DEFAULT_AS_OF) -> Column:
     """True when no rule fires (cheaper than building the reason text)."""
-    return F.coalesce(*rule_messages(contract, as_of)).isNull()
+    return _memo(("clean", contract.name, as_of),
+                 lambda: F.coalesce(*rule_messages(contract, as_of)).isNull())
 
 
 def flag_rows(df: DataFrame, contract: DatasetContract,

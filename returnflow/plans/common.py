@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from returnflow.contracts import CONTRACTS
 from returnflow.operators.validate import REASON, flag_rows
 from returnflow.plans.layers import gold_layer, silver_layer
+from returnflow.session import materialize
 from returnflow.sources.tables import read_returns
 
 
@@ -43,7 +44,8 @@ def layer_rows(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.lit(1)).alias("b"), F.count_if(F.col(REASON) != "").alias("q"))
         parts.append(flags.select(F.lit(c.name).alias("dataset_type"),
                                   F.expr("stack(2, 'bronze', b, 'quarantine', q) AS (layer, rows)")))
-        silver = silver_layer(bronze, c)
+        # Silver feeds two branches; writing it once avoids deduplicating twice.
+        silver = materialize(silver_layer(bronze, c))
         parts.append(silver.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(c.name).alias("dataset_type"), F.lit("silver").alias("layer"), "rows"))
         parts.append(gold_layer(silver, c).agg(F.count(F.lit(1)).alias("rows"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,25 +13,63 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Inputs up to this size that scan as fewer tasks than there are cores are
+# re-laid over all cores and kept (memory, spilling to disk) for the session.
+SPREAD_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer tasks than there are cores.
+    """Spread a small scan over all cores when it yields fewer tasks than there are cores.
 
-    A large input already splits into many tasks and is returned untouched;
-    a small one (a single file or row group) would otherwise run all its
-    parsing in one task.  Filters and column pruning still reach the scan.
+    A single small file (or row group) scans as one task, and since filters
+    are pushed below a repartition, all parsing and validation would still
+    run in that task.  Such an input, checked to be at most
+    ``SPREAD_LIMIT_BYTES``, is hash-spread over the cores and persisted, so
+    every later plan starts from a parallel leaf.  Larger inputs already
+    split into many tasks and are returned untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing the whole row is deterministic on retry without the local
-        # sort that round-robin needs, and spreads repeated keys evenly.
-        return df.repartition(cores, *[F.col(c) for c in df.columns])
-    return df
+    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) > SPREAD_LIMIT_BYTES:
+        return df
+    # Hashing the whole row is deterministic on retry without the local sort
+    # that round-robin needs, and spreads repeated keys evenly.
+    return df.repartition(cores, *[F.col(c) for c in df.columns]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+
+
+_prepared: dict[tuple, DataFrame] = {}
+
+
+def _file_key(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return (id(spark.sparkContext), path, st.getModificationTime(), st.getLen())
 
 
 def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
-    """A stored table; with ``balance`` small scans are spread over all cores."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if balance else df
+    """A stored table; with ``balance`` small scans are spread over all cores.
+
+    The prepared DataFrame is reused while the file is unchanged, so repeated
+    queries in a session do not re-read footers or re-plan the spread.
+    """
+    path = table_path(folder, name)
+    key = (*_file_key(spark, path), balance)
+    if key not in _prepared:
+        df = spark.read.parquet(path)
+        _prepared[key] = spread(df) if balance else df
+    return _prepared[key]
 
 
 def read_returns(spark: SparkSession, folder: str, contract: DatasetContract,
