@@ -145,7 +145,7 @@ def test_mail_attachments(spark):
     assert got == sorted([
         ("ABC_atm.csv", 1, (("INSTITUTIONCODE", "ABC-001"), ("REMARKS", "a, b")), True),
         ("ABC_atm.csv", 2, (("INSTITUTIONCODE", "ABC-001"), ("REMARKS", "line1\r\nline2")), True),
-        ("annex_pos.csv", 1, (("INSTITUTIONCODE", "XYZ-002"), ("REMARKS", None)), True),
+        ("annex_pos.csv", 1, (("INSTITUTIONCODE", "XYZ-002"), ("REMARKS", "")), True),
         ("bad.XLSX", None, (), False),
     ], key=repr)
 
