@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from returnflow.contracts import CONTRACTS
 from returnflow.operators.validate import REASON, flag_rows
 from returnflow.plans.layers import gold_layer, silver_layer
-from returnflow.session import materialize
+from returnflow.session import materialize_all
 from returnflow.sources.tables import read_returns
 
 
@@ -38,14 +38,16 @@ def silver_all(spark: SparkSession, folder: str,
 def layer_rows(spark: SparkSession, folder: str) -> DataFrame:
     """(dataset_type, layer, rows) for the four layers of every dataset."""
     parts = []
+    # Silver feeds two branches; writing it once avoids deduplicating twice.
+    silvers = materialize_all({c.name: silver_layer(read_returns(spark, folder, c), c)
+                               for c in CONTRACTS})
     for c in CONTRACTS:
         bronze = read_returns(spark, folder, c)
         flags = flag_rows(bronze, c).agg(
             F.count(F.lit(1)).alias("b"), F.count_if(F.col(REASON) != "").alias("q"))
         parts.append(flags.select(F.lit(c.name).alias("dataset_type"),
                                   F.expr("stack(2, 'bronze', b, 'quarantine', q) AS (layer, rows)")))
-        # Silver feeds two branches; writing it once avoids deduplicating twice.
-        silver = materialize(silver_layer(bronze, c))
+        silver = silvers[c.name]
         parts.append(silver.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(c.name).alias("dataset_type"), F.lit("silver").alias("layer"), "rows"))
         parts.append(gold_layer(silver, c).agg(F.count(F.lit(1)).alias("rows"))

@@ -9,6 +9,7 @@ setting gets a fresh private folder of its own.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -82,6 +83,7 @@ def make_read_only(spark: SparkSession, path: str) -> None:
 
 
 _materialized = {"n": 0, "run": None}
+_materialized_lock = threading.Lock()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -92,9 +94,20 @@ def materialize(df: DataFrame) -> DataFrame:
     table with facts derived from itself keep sane size estimates.
     """
     spark = df.sparkSession
-    if _materialized["run"] is None:
-        _materialized["run"] = new_run_id()
-    _materialized["n"] += 1
-    path = work_dir(spark, "intermediate", _materialized["run"], f"t{_materialized['n']:05d}")
+    with _materialized_lock:
+        if _materialized["run"] is None:
+            _materialized["run"] = new_run_id()
+        _materialized["n"] += 1
+        path = work_dir(spark, "intermediate", _materialized["run"], f"t{_materialized['n']:05d}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_all(frames: dict) -> dict:
+    """:func:`materialize` several DataFrames as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    keys = list(frames)
+    with ThreadPoolExecutor(max_workers=max(1, len(keys))) as pool:
+        done = list(pool.map(lambda k: materialize(frames[k]), keys))
+    return dict(zip(keys, done))
