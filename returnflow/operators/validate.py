@@ -78,7 +78,7 @@ def _memo(key: tuple, build: Callable[[], object]):
     """Reuse Column expressions built for the same contract in this Spark context."""
     from pyspark import SparkContext
 
-    full = (id(SparkContext._active_spark_context), *key)
+    full = (SparkContext._active_spark_context.applicationId, *key)
     if full not in _built:
         _built[full] = build()
     return _built[full]

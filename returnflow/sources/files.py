@@ -27,13 +27,13 @@ from returnflow.session import list_dir
 
 log = logging.getLogger(__name__)
 
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 
 
 def ensure_importable(spark: SparkSession) -> None:
     """Ship this package to the executors' Python path once per Spark context."""
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if sc.applicationId in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     archive = os.path.join(tempfile.mkdtemp(prefix="returnflow-pkg-"), "returnflow.zip")
@@ -44,7 +44,7 @@ def ensure_importable(spark: SparkSession) -> None:
                     full = os.path.join(root, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)
 
 
 def file_name_of(path_col) -> F.Column:

@@ -55,7 +55,7 @@ def _file_key(spark: SparkSession, path: str) -> tuple:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    return (id(spark.sparkContext), path, st.getModificationTime(), st.getLen())
+    return (spark.sparkContext.applicationId, path, st.getModificationTime(), st.getLen())
 
 
 def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
