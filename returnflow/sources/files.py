@@ -16,6 +16,7 @@ import posixpath
 import tempfile
 import zipfile
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -87,10 +88,19 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     breaks.  Files without a header are skipped and reported in the log.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in list_files(spark, folder, [".csv"]):
+    paths = list_files(spark, folder, [".csv"])
+
+    def header_of(path: str):
         try:
-            header = _first_line(spark, path)
+            return path, _first_line(spark, path), None
         except Exception as exc:  # an unreadable file is reported, not fatal
+            return path, None, exc
+
+    # Only the first line of each file is read, many files at a time.
+    with ThreadPoolExecutor(max_workers=min(32, max(1, len(paths)))) as pool:
+        headers = list(pool.map(header_of, paths))
+    for path, header, exc in headers:
+        if exc is not None:
             log.warning("skipping unreadable file %s: %s", path, exc)
             continue
         if not header:
