@@ -92,10 +92,11 @@ class MonthStore:
 
 
 def apply_batch(spark: SparkSession, store: MonthStore, batch: DataFrame, batch_id: str,
-                as_of: date = DEFAULT_AS_OF, run_time: datetime | None = None) -> list[date]:
+                as_of: date = DEFAULT_AS_OF, run_time: datetime | None = None) -> DataFrame | None:
     """Store one batch of Bronze rows and rebuild the months it touches.
 
-    Returns the touched months.
+    Returns the touched months (one ``month`` column), or None when the batch
+    has no accepted rows.
     """
     c = store.contract
     run_time = run_time or utc_now()
@@ -105,12 +106,12 @@ def apply_batch(spark: SparkSession, store: MonthStore, batch: DataFrame, batch_
         accepted = keyed_accepted(batch, c, as_of).withColumn("month", month_start(K_DATE))
         store.write_batch(accepted, "accepted", batch_id, partition_by=("month",))
     mine = store.spark.read.parquet(f"{store._dir('accepted')}/{BATCH}={batch_id}")
-    touched = sorted(r["month"] for r in mine.select("month").distinct().collect())
-    if not touched:
-        return []
-    months = [m.isoformat() if isinstance(m, date) else str(m) for m in touched]
+    touched = mine.select("month").distinct()
+    if touched.isEmpty():
+        return None
+    # A semi-join on the partition column lets Spark prune the other months.
     history = store.read_batches("accepted")
-    rows = history.where(F.col("month").cast("string").isin(months)).drop(BATCH, "month")
+    rows = history.join(touched, "month", "left_semi").drop(BATCH, "month")
     silver = conform_keyed(keep_first(rows, key_columns(c), newest_first(c)), c)
     version = new_run_id(run_time)
     store.publish_months(silver.withColumn("month", month_start("date")), "silver", version)
