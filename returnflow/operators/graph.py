@@ -47,7 +47,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                .distinct().transform(materialize))
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).transform(materialize)
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        # Both edge lists are distinct sets: equal sizes plus containment means equal.
+        same = nxt.count() == current.count() and nxt.exceptAll(current).isEmpty()
         current = nxt
         if same:
             break
