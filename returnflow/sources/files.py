@@ -10,6 +10,7 @@ becomes one error row and does not stop the others.
 
 from __future__ import annotations
 
+import csv
 import logging
 import os
 import posixpath
@@ -106,7 +107,7 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         if not header:
             log.warning("skipping file without a header: %s", path)
             continue
-        names = tuple(h.strip().strip('"') for h in header.split(","))
+        names = tuple(h.strip() for h in next(csv.reader([header])))
         groups.setdefault(names, []).append(path)
     frames = []
     for names, paths in groups.items():

@@ -239,3 +239,22 @@ def test_ingest_stream_restart_and_redelivery(spark):
     got = {r._source_file: r.rows for r in bronze_file_counts(bronze, [ATM]).collect()}
     assert got == {"ABC-001_atm_1.csv": 3, "ABC-001_atm_2.csv": 2}
     assert set(bronze.read(ATM.name).columns) >= {"_ingested_at", "_batch_id"}
+
+
+def test_refresh_isolates_a_failing_dataset(spark, small):
+    from returnflow.contracts import CONTRACTS
+    from returnflow.plans.refresh import refresh_all
+    from returnflow.plans.store import LayerStore
+    from returnflow.sources.tables import read_returns
+
+    bronze = {c.name: read_returns(spark, small, c) for c in CONTRACTS[:3]}
+    # A made-up broken input: the cast fails only when the job runs.
+    broken = CONTRACTS[1].name
+    bronze[broken] = bronze[broken].withColumn("INSTITUTIONCODE", F.lit("x").cast("int").cast("string"))
+    records, lines = refresh_all(spark, bronze, LayerStore(spark, _tmp()))
+    status = {r[0]: r for r in records}
+    assert status[broken][1] == "FAILED" and status[broken][8] and status[broken][2] is None
+    for c in CONTRACTS[:3]:
+        if c.name != broken:
+            assert status[c.name][1] == "SUCCESS" and status[c.name][2] > 0
+    assert any("| ERROR |" in line and broken in line for line in lines)
