@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_local_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, from ``spark.checkpoint.dir``."""
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or \
@@ -29,10 +32,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="returnflow-")
-    spark.conf.set(_CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = spark.sparkContext.applicationId
+    if app not in _local_dirs:
+        _local_dirs[app] = tempfile.mkdtemp(prefix="returnflow-")
+        spark.sparkContext.setCheckpointDir(_local_dirs[app])
+    return _local_dirs[app]
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

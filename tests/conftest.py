@@ -18,16 +18,15 @@ def sf_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="returnflow-tests-")
-    session = (SparkSession.builder.master("local[8]")
+    builder = (SparkSession.builder.master("local[8]")
                .appName("returnflow-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("spark.driver.memory", "8g")
-               .getOrCreate())
+               .config("spark.driver.memory", "8g"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
