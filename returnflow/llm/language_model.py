@@ -214,9 +214,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     units = Units(frequent)
 
     pairs = (learned.mapInArrow(_count_bigrams(spark.sparkContext.broadcast(units)), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n"))).toPandas()  # at most the square of the units
+             .groupBy("pair").agg(F.sum("n").alias("n"))).toArrow()  # at most the square of the units
     bigrams = np.zeros(units.size ** 2)
     bigrams[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+    del pairs
     bigrams = bigrams.reshape(units.size, units.size)
 
     def unit_sizes(batches):
