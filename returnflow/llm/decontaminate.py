@@ -15,38 +15,47 @@ and at its end, and the exact comparison uses its full size.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnflow.llm.text import WordHashes, binary, by_batch, runs, words
+from returnflow.llm.text import binary, by_batch, hash_words, runs
 
 RADIUS = 7
 _BLOCKS = 4
-_SHINGLES_AT_ONCE = 1 << 15
+_SHINGLES_AT_ONCE = 1 << 13
 _ITEM_CHARS = 32_000_000       # of a block of the benchmark, held by every task
 
 
 def _steps(largest: int) -> list[int]:
-    """Window sizes in shingles; each is 1.25 times the one before."""
+    """Window sizes in shingles; each is 1.4 times the one before."""
     sizes = [1]
     while sizes[-1] < largest:
-        sizes.append(max(sizes[-1] + 1, sizes[-1] * 5 // 4))
+        sizes.append(max(sizes[-1] + 1, sizes[-1] * 7 // 5))
     return sizes
 
 
-def _running_bits(shingle: np.ndarray) -> np.ndarray:
-    """For each of 64 bits, how many of the first k shingles have it set."""
-    bits = np.unpackbits(shingle.view(np.uint8).reshape(-1, 8), axis=1)
-    return np.cumsum(np.vstack([np.zeros((1, 64), np.uint8), bits]), axis=0, dtype=np.uint16)
+def fingerprints(shingle: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """``(size, SimHashes)`` of all windows of each size; a bit is set if most shingles have it.
 
-
-def fingerprints(running: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every window of ``size`` shingles; a bit is set if most of them have it."""
-    ones = running[size:] - running[:-size]      # wraps around like the sums, so differences are right
-    return np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
+    Sums over 1, 2, 4, ... shingles add up to those of any size.
+    """
+    sums = np.unpackbits(shingle.view(np.uint8).reshape(-1, 8), axis=1)
+    sums = sums.astype(np.uint8 if max(sizes) < 256 else np.uint16, copy=False)
+    done, parts, width = dict.fromkeys(sizes, 0), {}, 1
+    while width <= max(sizes):
+        for size in sizes:
+            if size & width and len(shingle) >= size:
+                part = sums[done[size]:done[size] + len(shingle) - size + 1]
+                parts[size] = parts[size] + part if size in parts else part
+                done[size] += width
+        sums = sums[:-width] + sums[width:]
+        width *= 2
+    for size, ones in parts.items():
+        yield size, np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
 
 
 class Benchmark:
@@ -54,15 +63,14 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str | None]], width: int, percent: int):
         self.width, self.percent = width, percent
-        memo = WordHashes()
-        self.items = [(i, found) for i, text in items
-                      if len(tokens := words(text)) >= width and len(found := runs(memo.of(tokens), width))]
+        hashes = hash_words([None if t is None else t.encode("utf-8", "surrogatepass") for _, t in items])
+        self.items = [(i, runs(h, width)) for (i, _), h in zip(items, hashes, strict=True) if len(h) >= width]
         self.counts = [Counter(found.tolist()) for _, found in self.items]
         steps = np.array(_steps(max((len(f) for _, f in self.items), default=1)))
         placed = defaultdict(list)
         for k, (_, found) in enumerate(self.items):
             size = int(steps[np.searchsorted(steps, min(len(found), 60_000), "right") - 1])
-            prints = fingerprints(_running_bits(found), size)
+            (_, prints), = fingerprints(found, [size])
             placed[size] += {(int(prints[0]), k, 0), (int(prints[-1]), k, len(found) - size)}
         near = [0, *(1 << b for b in range(16))]
         self.sizes = {}
@@ -81,9 +89,10 @@ class Benchmark:
         for b in range(1, _BLOCKS):
             some |= table[b][blocks[:, b]]
         some = np.flatnonzero(some)
-        for k, value in enumerate(own):
-            for window in some[np.bitwise_count(prints[some] ^ value) <= RADIUS]:
-                yield int(window), *entries[k]
+        close = np.bitwise_count(prints[some, None] ^ own) <= RADIUS
+        windows, items = np.nonzero(close) if close.any() else (some[:0], some[:0])
+        for window, k in zip(some[windows].tolist(), items.tolist(), strict=True):
+            yield window, *entries[k]
 
     def similarity(self, item: int, found: np.ndarray) -> float:
         counts, other = self.counts[item], Counter(found.tolist())
@@ -95,14 +104,13 @@ class Benchmark:
 
         ``shingle`` holds the shingles of several texts, ``ends`` where each text's shingles end.
         """
-        largest = max(self.sizes, default=0)
+        if not self.sizes:
+            return
+        largest = max(self.sizes)
         for start in range(0, len(shingle), _SHINGLES_AT_ONCE):
             part = shingle[start:start + _SHINGLES_AT_ONCE + largest - 1]
-            running = _running_bits(part)
-            for size in self.sizes:
-                if len(part) < size:
-                    continue
-                for window, item, offset in self.near(fingerprints(running, size)[:_SHINGLES_AT_ONCE], size):
+            for size, prints in fingerprints(part, list(self.sizes)):
+                for window, item, offset in self.near(prints[:_SHINGLES_AT_ONCE], size):
                     text = np.searchsorted(ends, start + window, "right")
                     low = ends[text - 1] if text else 0
                     first = max(start + window - offset, low)
@@ -116,12 +124,11 @@ class Benchmark:
 
 def _search_texts(benchmark):
     def make():
-        items, memo = benchmark.value, WordHashes()
+        items = benchmark.value
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             docs = batch.column(0).to_pylist()
-            each = [runs(memo.of(w), items.width) if len(w := words(t)) >= items.width else np.zeros(0, np.uint64)
-                    for t in binary(batch.column(1))]
+            each = [runs(h, items.width) if len(h) >= items.width else h[:0] for h in hash_words(binary(batch.column(1)))]
             ends = np.cumsum([len(e) for e in each])
             best = {}
             for place, item, alike in items.search(np.concatenate(each), ends):

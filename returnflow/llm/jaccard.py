@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnflow.llm.text import WordHashes, binary, by_batch, mix, shingles, words
+from returnflow.llm.text import binary, by_batch, hash_words, mix, shingles
 from returnflow.operators.graph import connected_components
 from returnflow.session import materialize
 
@@ -88,12 +88,10 @@ def _cells(found: np.ndarray, level: int, partner: int, limit: Threshold):
 
 def _profiles(width: int, limit: Threshold):
     def make():
-        memo = WordHashes()
-
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), binary(batch.column(1)), strict=True):
-                found = shingles(memo.of(words(text)), width)
+            for doc, hashes in zip(batch.column(0).to_pylist(), hash_words(binary(batch.column(1))), strict=True):
+                found = shingles(hashes, width)
                 n = len(found)
                 key = xxhash.xxh3_128_hexdigest(found.tobytes()) if n else None
                 largest = limit.largest_partner(n)
@@ -204,10 +202,9 @@ def _search_cells(limit: Threshold):
 
 def _verify_clusters(width: int, limit: Threshold):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        memo = WordHashes()
         out = [pd.DataFrame({"a": np.array([], np.int64), "b": np.array([], np.int64)})]
         for _, cluster in rows.groupby("unit", sort=False):
-            sets = [shingles(memo.of(words(text)), width) for text in cluster["text"]]
+            sets = [shingles(h, width) for h in hash_words([t.encode("utf-8", "surrogatepass") for t in cluster["text"]])]
             groups = _groups(_level(max(map(len, sets))), limit)
             points = np.stack([group_counts(s, groups).astype(np.uint16) for s in sets])
 

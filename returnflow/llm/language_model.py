@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnflow.llm.text import WordHashes, binary, by_batch, words
+from returnflow.llm.text import binary, by_batch, hash_words, words
 from returnflow.session import materialize
 
 _FREQUENT = 2_000
@@ -171,20 +171,20 @@ class ClassModel:
 def _score_texts(shared):
     """Per text what the frequent words give, and the words whose counts are still to join."""
     def make():
-        model, memo = shared.value, WordHashes()
+        model = shared.value
         units, known = model.units, len(model.own)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), binary(batch.column(1)), strict=True):
+            texts = binary(batch.column(1))
+            for doc, text, hashes in zip(batch.column(0).to_pylist(), texts, hash_words(texts), strict=True):
                 tokens = words(text)
                 unit = np.concatenate([[0], units.of(tokens), [0]])
                 classes = model.of[unit]
                 score = model.transition[classes[:-1], classes[1:]].sum() + model.unit[unit[1:]].sum()
                 frequent = unit[1:] < known
-                rare = [w for w, f in zip(tokens, frequent.tolist(), strict=False) if not f]
                 rows.append((doc, len(tokens) + 1, int(frequent.sum()), float(score),
-                             float(model.own[unit[1:][frequent]].sum()), _key(memo.of(rare)).tolist()))
+                             float(model.own[unit[1:][frequent]].sum()), _key(hashes[~frequent[:-1]])))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
@@ -239,10 +239,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         "doc_id long, n_tokens long, n_frequent long, classes double, frequent double, rare array<long>"))
 
     def hashed(batches):
-        memo = WordHashes()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_key(memo.of(batch.column(0).to_pylist()))), batch.column(1)], ["word", "n"])
+            found, = hash_words([b" ".join(batch.column(0).to_pylist())])
+            yield pa.RecordBatch.from_arrays([pa.array(_key(found)), batch.column(1)], ["word", "n"])
 
     own = counts.mapInArrow(hashed, "word long, n long")
     rare = (scored.select("doc_id", F.explode("rare").alias("word")).join(own, "word")
