@@ -52,6 +52,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         current = nxt
         if same:
             break
+    else:
+        raise RuntimeError(f"the components did not settle in {max_rounds} rounds")
     # The rounds leave stars: every non-centre node points at its centre.
     roots = _both_ways(current).groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
     return (nodes.select("id").distinct()

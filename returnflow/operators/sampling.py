@@ -26,11 +26,12 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], fraction: float,
                       seed: int = 17, minimum: int = 1) -> DataFrame:
     """Exactly ``max(minimum, ceil(fraction * n))`` distinct rows of each stratum.
 
-    Adds ``stratum_rows`` (n).  Rows must be distinct within a stratum.
+    Adds ``stratum_rows`` (n).  Equal rows are numbered, so that each has a key of its own.
     """
     cols = df.columns
-    hashed = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    keyed = df.withColumn("__u", (F.abs(hashed) % F.lit(1 << 53)) / F.lit(float(1 << 53)))
+    copy = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+    hashed = F.xxhash64(F.lit(seed), F.col("__copy"), *[F.col(c) for c in cols])
+    keyed = df.withColumn("__copy", copy).withColumn("__u", (F.abs(hashed) % F.lit(1 << 53)) / F.lit(float(1 << 53))).drop("__copy")
 
     counts = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("stratum_rows"))
     k = F.least(F.col("stratum_rows"),

@@ -20,6 +20,7 @@ from returnflow.contracts import DatasetContract as Contract
 from returnflow.functions.parsing import (
     cast_line_no,
     cast_measure,
+    is_negative,
     parse_amount,
     parse_report_date,
 )
@@ -123,7 +124,7 @@ def _rule_messages(contract: DatasetContract, as_of: date = DEFAULT_AS_OF,
     checks: list[Column] = []
     for name in contract.negative_checks:
         label = contract.measure(name).label
-        checks.append(F.when(measure(name) < 0,
+        checks.append(F.when(is_negative(col(name), contract.measure(name).formatted),
                              F.lit(contract.negative_message.format(col=label))))
     for name in contract.non_numeric_checks:
         label = contract.measure(name).label

@@ -102,16 +102,18 @@ def apply_batch(spark: SparkSession, store: MonthStore, batch: DataFrame, batch_
     run_time = run_time or utc_now()
     if not store.batch_done("quarantine", batch_id):
         store.write_batch(quarantine_layer(batch, c, as_of, run_time), "quarantine", batch_id)
+    accepted = keyed_accepted(batch, c, as_of).withColumn("month", month_start(K_DATE))
     if not store.batch_done("accepted", batch_id):
-        accepted = keyed_accepted(batch, c, as_of).withColumn("month", month_start(K_DATE))
         store.write_batch(accepted, "accepted", batch_id, partition_by=("month",))
-    mine = store.spark.read.parquet(f"{store._dir('accepted')}/{BATCH}={batch_id}")
+    # A batch without accepted rows has no files to take a schema from.
+    mine = store.spark.read.schema(accepted.schema).parquet(f"{store._dir('accepted')}/{BATCH}={batch_id}")
     touched = mine.select("month").distinct()
-    if touched.isEmpty():
+    months = [r["month"] for r in touched.collect()]  # as many as the calendar has
+    if not months:
         return None
-    # A semi-join on the partition column lets Spark prune the other months.
+    # Literal months on the partition column keep the other months' files unread.
     history = store.read_batches("accepted")
-    rows = history.join(touched, "month", "left_semi").drop(BATCH, "month")
+    rows = history.where(F.col("month").isin(months)).drop(BATCH, "month")
     silver = conform_keyed(keep_first(rows, key_columns(c), newest_first(c)), c)
     version = new_run_id(run_time)
     store.publish_months(silver.withColumn("month", month_start("date")), "silver", version)

@@ -141,3 +141,11 @@ def test_robust_bounds_matches_python(spark):
     for g in want:
         assert got[g][0] == want[g][0] and got[g][3:] == want[g][3:], g
         assert abs(got[g][1] - want[g][1]) < 0.011 and abs(got[g][2] - want[g][2]) < 0.011, g
+
+
+def test_sample_counts_equal_rows_one_by_one(spark):
+    from returnflow.operators.sampling import stratified_sample
+
+    rows = spark.createDataFrame([("a", 1)] * 50 + [("b", k) for k in range(250)], "filer string, v int")
+    drawn = stratified_sample(rows, ["filer"], 0.01).groupBy("filer").count().collect()
+    assert {r["filer"]: r["count"] for r in drawn} == {"a": 1, "b": 3}

@@ -154,3 +154,13 @@ def test_silver_dedup_keeps_newest_and_ties(spark):
 def test_mobile_key_includes_category(spark):
     rows = [_row(MOBILE, CATEGORY="a"), _row(MOBILE, CATEGORY=" A "), _row(MOBILE, CATEGORY="b")]
     assert silver_layer(_frame(spark, MOBILE, rows), MOBILE).count() == 2
+
+
+def test_sign_is_read_before_rounding(spark):
+    from returnflow.functions.parsing import is_negative
+
+    cases = [("-0.004", True), ("-99999999999999999999", True), ("-1,000", True), (" -5 ", True), ("-", False),
+             ("-0.00", False), ("-12d", False), ("3", False), ("-NaN", False), (None, None)]
+    rows = spark.createDataFrame(cases, "text string, below boolean").withColumn(
+        "found", is_negative("text", formatted=True))
+    assert [r["found"] for r in rows.collect()] == [below for _, below in cases]

@@ -258,3 +258,24 @@ def test_refresh_isolates_a_failing_dataset(spark, small):
         if c.name != broken:
             assert status[c.name][1] == "SUCCESS" and status[c.name][2] > 0
     assert any("| ERROR |" in line and broken in line for line in lines)
+
+
+def test_files_with_old_times_are_read(spark, tmp_path):
+    from returnflow.plans.bronze import BronzeStore
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, age in (("ABC-001_ATM_1.csv", 0), ("ABC-001_ATM_2.csv", 400)):
+        file = landing / name
+        file.write_text(",".join(ATM.data_columns) + "\n" + ",".join("1" for _ in ATM.data_columns) + "\n")
+        then = file.stat().st_mtime - age * 86400
+        os.utime(file, (then, then))
+    bronze = BronzeStore(spark, str(tmp_path / "bronze"))
+    start_ingest(spark, str(landing), ATM, bronze, str(tmp_path / "state")).awaitTermination()
+    assert bronze.read(ATM.name).count() == 2
+
+
+def test_long_csv_fields_are_read():
+    from returnflow.sources.decoders import decode_csv
+
+    assert decode_csv(b"a\n" + b"x" * 200_000 + b"\n")[1] == [["x" * 200_000]]
