@@ -34,6 +34,7 @@ _MEMO_WORDS = 300_000
 _SPELLED = re.compile(rb"(?<!\S)(?:[a-z] ){2,}[a-z](?!\S)")
 _TEXTS_PER_LABEL = 2_000
 _LANDMARKS = 128
+_AT_ONCE = 10_000
 
 # Codes of bytes: 0 between words, 255 for what is skipped.
 _CODES = np.full(256, 255, np.uint8)
@@ -77,6 +78,8 @@ def weigh(items: list[bytes], table: np.ndarray) -> np.ndarray:
     """Sum of each word's subsequence weights, scaled by its length."""
     if not items:
         return np.zeros(0, np.float32)
+    if len(items) > _AT_ONCE:
+        return np.concatenate([weigh(items[k:k + _AT_ONCE], table) for k in range(0, len(items), _AT_ONCE)])
     codes, starts = _laid_out(items)
     total = np.zeros(len(codes), np.float32)
     for places, discount in _subsequences(codes):
@@ -144,13 +147,14 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.worst(text) + self.base, -30, 30))))
 
 
-def fit(texts: list[str], toxic: list[int], rounds: int = 3, landmarks: int = _LANDMARKS) -> ToxicityModel:
+def fit(texts: list[str | bytes | None], toxic: list[int], rounds: int = 3, landmarks: int = _LANDMARKS) -> ToxicityModel:
     """Learn from labelled texts; with only one label the score is that label's share."""
     y = np.array(toxic)
     if not len(y) or y.min() == y.max():
         rate = (y.sum() + 1) / (len(y) + 2)
         return ToxicityModel(np.zeros(_LETTERS ** 3, np.float32), 0.0, 0.0, float(np.log(rate / (1 - rate))))
-    bags = [tokens(t) for t in texts]
+    one: dict[bytes, bytes] = {}
+    bags = [{one.setdefault(w, w) for w in tokens(t)} for t in texts]
     clean = Counter(w for bag, bad in zip(bags, toxic, strict=True) if not bad for w in bag)
     dirty = Counter(w for bag, bad in zip(bags, toxic, strict=True) if bad for w in bag)
     suspects = [sorted(w for w in bag if w not in clean) for bag, bad in zip(bags, toxic, strict=True) if bad]
@@ -162,19 +166,18 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 3, landmarks: int = _L
         bad = sorted(witnesses, key=lambda w: (-witnesses[w], w))
         marks = bad[:landmarks // 2]
         marks += harmless[::max(1, len(harmless) // (landmarks - len(marks)))][:landmarks - len(marks)]
-        own = [features(m) for m in marks]
-        between = np.stack([weigh(marks, t) for t in own], axis=1).astype(float)
+        between = np.stack([weigh(marks, features(m)) for m in marks], axis=1).astype(float)
         values, vectors = np.linalg.eigh((between + between.T) / 2)
         good = values > 1e-4 * values.max()
         root = vectors[:, good] / np.sqrt(values[good])
         items = bad + harmless
-        x = np.stack([weigh(items, t) for t in own], axis=1) @ root
+        x = np.stack([weigh(items, features(m)) for m in marks], axis=1) @ root
         side = np.array([1.0] * len(bad) + [-1.0] * len(harmless))
         weight = np.array([float(witnesses[w]) for w in bad] + [1.0] * len(harmless))
         w, offset = _fit_machine(x, side, weight)
         table = np.zeros(_LETTERS ** 3, np.float32)
-        for value, t in zip(root @ w, own, strict=True):
-            table += np.float32(value) * t
+        for value, m in zip(root @ w, marks, strict=True):
+            table += np.float32(value) * features(m)
         model = ToxicityModel(table, offset, 1.0, 0.0)
         witnesses = Counter()
         for s in suspects:
@@ -200,9 +203,9 @@ def learn(docs: DataFrame, labels: DataFrame, texts_per_label: int = _TEXTS_PER_
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_label)
         chosen = part if chosen is None else chosen.unionByName(part)
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .join(F.broadcast(chosen), "doc_id").collect())  # two times texts_per_label rows at most
-    rows.sort(key=lambda r: (r["doc_id"], r["toxic"]))
-    return fit([r["text"] for r in rows], [r["toxic"] for r in rows])
+            .join(F.broadcast(chosen), "doc_id").toArrow())  # two times texts_per_label rows at most
+    rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    return fit(binary(rows["text"]), rows["toxic"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
