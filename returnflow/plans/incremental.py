@@ -22,6 +22,7 @@ from returnflow.config import DEFAULT_AS_OF
 from returnflow.contracts import DatasetContract
 from returnflow.functions.parsing import month_start
 from returnflow.operators.dedup import keep_first
+from returnflow.plans.batches import BATCH, BatchTable
 from returnflow.plans.layers import (
     K_DATE,
     conform_keyed,
@@ -33,8 +34,6 @@ from returnflow.plans.layers import (
 )
 from returnflow.session import list_dir, new_run_id, path_exists, utc_now
 
-BATCH = "_batch_id"
-
 
 class MonthStore:
     """Tables of one dataset under ``root``: quarantine, accepted, silver, gold."""
@@ -47,23 +46,8 @@ class MonthStore:
     def _dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def batch_done(self, table: str, batch_id: str) -> bool:
-        return path_exists(self.spark, f"{self._dir(table)}/{BATCH}={batch_id}/_SUCCESS")
-
-    def write_batch(self, df: DataFrame, table: str, batch_id: str,
-                    partition_by: tuple[str, ...] = ()) -> None:
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self._dir(table)}/{BATCH}={batch_id}")
-
-    def read_batches(self, table: str) -> DataFrame | None:
-        base = self._dir(table)
-        done = [n for n, d in list_dir(self.spark, base) if d and n.startswith(BATCH + "=")
-                and path_exists(self.spark, f"{base}/{n}/_SUCCESS")]
-        if not done:
-            return None
-        return self.spark.read.option("basePath", base).parquet(*[f"{base}/{n}" for n in done])
+    def batches(self, table: str) -> BatchTable:
+        return BatchTable(self.spark, self._dir(table))
 
     def current_versions(self, table: str) -> dict[str, str]:
         """month value -> newest complete version holding it."""
@@ -100,19 +84,16 @@ def apply_batch(spark: SparkSession, store: MonthStore, batch: DataFrame, batch_
     """
     c = store.contract
     run_time = run_time or utc_now()
-    if not store.batch_done("quarantine", batch_id):
-        store.write_batch(quarantine_layer(batch, c, as_of, run_time), "quarantine", batch_id)
+    store.batches("quarantine").append(quarantine_layer(batch, c, as_of, run_time), batch_id)
     accepted = keyed_accepted(batch, c, as_of).withColumn("month", month_start(K_DATE))
-    if not store.batch_done("accepted", batch_id):
-        store.write_batch(accepted, "accepted", batch_id, partition_by=("month",))
+    stored = store.batches("accepted").append(accepted, batch_id, partition_by=("month",))
     # A batch without accepted rows has no files to take a schema from.
-    mine = store.spark.read.schema(accepted.schema).parquet(f"{store._dir('accepted')}/{BATCH}={batch_id}")
-    touched = mine.select("month").distinct()
+    touched = spark.read.schema(accepted.schema).parquet(stored).select("month").distinct()
     months = [r["month"] for r in touched.collect()]  # as many as the calendar has
     if not months:
         return None
     # Literal months on the partition column keep the other months' files unread.
-    history = store.read_batches("accepted")
+    history = store.batches("accepted").read()
     rows = history.where(F.col("month").isin(months)).drop(BATCH, "month")
     silver = conform_keyed(keep_first(rows, key_columns(c), newest_first(c)), c)
     version = new_run_id(run_time)

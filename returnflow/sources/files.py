@@ -82,14 +82,18 @@ def _first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Every headed CSV file directly in ``folder``, columns bound by header name.
+    """Every headed CSV file directly in ``folder``; see :func:`read_csv_files`."""
+    return read_csv_files(spark, list_files(spark, folder, [".csv"]), columns)
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The headed CSV files in ``paths``, columns bound by header name.
 
     Returns ``file_name`` plus ``columns`` as strings (absent ones NULL,
     extra ones ignored).  Values keep surrounding spaces and embedded line
     breaks.  Files without a header are skipped and reported in the log.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    paths = list_files(spark, folder, [".csv"])
 
     def header_of(path: str):
         try:

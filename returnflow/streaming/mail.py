@@ -13,49 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from returnflow.session import list_dir, path_exists, utc_now
+from returnflow.plans.batches import BATCH, BatchTable
+from returnflow.session import utc_now
 from returnflow.sources.mail import mail_attachments
 
-BATCH = "_batch_id"
-
 
 class MailboxStore:
+    """Decoded attachments and the marks of messages already read, under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _done(self, table: str) -> list[str]:
-        base = f"{self.root}/{table}"
-        return [f"{base}/{n}" for n, d in list_dir(self.spark, base)
-                if d and n.startswith(BATCH + "=") and path_exists(self.spark, f"{base}/{n}/_SUCCESS")]
-
-    def read(self, table: str) -> DataFrame | None:
-        paths = self._done(table)
-        if not paths:
-            return None
-        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths).drop(BATCH)
-
-    def has(self, table: str, batch_id: str) -> bool:
-        return path_exists(self.spark, f"{self.root}/{table}/{BATCH}={batch_id}/_SUCCESS")
-
-    def write(self, df: DataFrame, table: str, batch_id: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{BATCH}={batch_id}")
+        self.attachments = BatchTable(spark, f"{root.rstrip('/')}/attachments")
+        self.read_marks = BatchTable(spark, f"{root.rstrip('/')}/read_marks")
 
 
 def _poll_batch(store: MailboxStore):
     def run(batch: DataFrame, epoch: int) -> None:
         batch_id = f"{epoch:012d}"
+        if store.read_marks.has(batch_id):  # marked last, so this batch is complete
+            return
         unread = batch.where(~F.col("seen"))
-        marks = store.read("read_marks")
-        if marks is not None and not store.has("read_marks", batch_id):
+        marks = store.read_marks.read()
+        if marks is not None:
             unread = unread.join(marks.select("message_id"), "message_id", "left_anti")
-        if not store.has("attachments", batch_id):
-            store.write(mail_attachments(unread), "attachments", batch_id)
-        if not store.has("read_marks", batch_id):
-            stored = store.spark.read.parquet(f"{store.root}/attachments/{BATCH}={batch_id}")
-            done = unread.select("message_id").unionByName(stored.select("message_id")).distinct()
-            store.write(done.withColumn("marked_at", F.lit(utc_now()).cast("timestamp")),
-                        "read_marks", batch_id)
+        store.attachments.append(mail_attachments(unread), batch_id)
+        store.read_marks.append(unread.select("message_id").distinct().withColumn(
+            "marked_at", F.lit(utc_now()).cast("timestamp")), batch_id)
     return run
 
 
@@ -69,4 +52,5 @@ def start_mail_poll(messages: DataFrame, store: MailboxStore, checkpoint: str,
 
 
 def stored_attachments(store: MailboxStore) -> DataFrame | None:
-    return store.read("attachments")
+    rows = store.attachments.read()
+    return None if rows is None else rows.drop(BATCH)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from returnflow.contracts import INGESTED_AT, DatasetContract
 from returnflow.functions.parsing import utc_date
 from returnflow.operators.validate import REASON, flag_rows
-from returnflow.session import list_dir, path_exists
+from returnflow.plans.batches import BATCH, BatchTable
 
 
 def rejected_by_day(streams: dict[DatasetContract, DataFrame]) -> DataFrame:
@@ -36,9 +36,7 @@ def rejected_by_day(streams: dict[DatasetContract, DataFrame]) -> DataFrame:
 def start_rejected_by_day(streams: dict[DatasetContract, DataFrame], out_root: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def publish(result: DataFrame, epoch: int) -> None:
-        path = f"{out_root.rstrip('/')}/v={epoch:012d}"
-        if not path_exists(result.sparkSession, f"{path}/_SUCCESS"):
-            result.write.mode("errorifexists").parquet(path)
+        BatchTable(result.sparkSession, out_root).append(result, f"{epoch:012d}")
 
     writer = (rejected_by_day(streams).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
@@ -47,6 +45,6 @@ def start_rejected_by_day(streams: dict[DatasetContract, DataFrame], out_root: s
 
 
 def latest_result(spark: SparkSession, out_root: str) -> DataFrame | None:
-    versions = sorted(n for n, d in list_dir(spark, out_root) if d and n.startswith("v=")
-                      and path_exists(spark, f"{out_root}/{n}/_SUCCESS"))
-    return spark.read.parquet(f"{out_root}/{versions[-1]}") if versions else None
+    versions = BatchTable(spark, out_root)
+    newest = versions.read(versions.ids()[-1:])
+    return None if newest is None else newest.drop(BATCH)

@@ -279,3 +279,56 @@ def test_long_csv_fields_are_read():
     from returnflow.sources.decoders import decode_csv
 
     assert decode_csv(b"a\n" + b"x" * 200_000 + b"\n")[1] == [["x" * 200_000]]
+
+
+def _return_file(folder, name: str, header: list[str], line: int = 1) -> None:
+    values = {"INSTITUTIONCODE": "ABC-001", "REPORTINGDATE": "1/31/2025", "DESCRIPTIONNO": str(line), "REGION": "Lagos"}
+    (folder / name).write_text(",".join(header) + "\n" + ",".join(values.get(c, "1") for c in header) + "\n")
+
+
+def test_stream_binds_reordered_headers(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _return_file(landing, "ABC-001 ATM 1.csv", ATM.data_columns)
+    _return_file(landing, "ABC-001_ATM_2.csv", ATM.data_columns[::-1])
+    bronze = BronzeStore(spark, str(tmp_path / "bronze"))
+    start_ingest(spark, str(landing), ATM, bronze, str(tmp_path / "state")).awaitTermination()
+    got = {(r._source_file, r.INSTITUTIONCODE, r.REGION) for r in bronze.read(ATM.name).collect()}
+    assert got == {("ABC-001 ATM 1.csv", "ABC-001", "Lagos"), ("ABC-001_ATM_2.csv", "ABC-001", "Lagos")}
+
+
+def test_month_store_survives_crashes_and_rejected_batches(spark, small, tmp_path):
+    from returnflow.plans.incremental import MonthStore, apply_batch, current_silver
+    from returnflow.sources.tables import read_returns
+
+    rows = read_returns(spark, small, ATM).limit(50)
+    store = MonthStore(spark, str(tmp_path), ATM)
+    assert apply_batch(spark, store, rows.withColumn("INSTITUTIONCODE", F.lit(None).cast("string")), "0") is None
+    for table in ("quarantine", "accepted"):  # what a crashed write leaves
+        crashed = tmp_path / table / "_batch_id=1" / "_attempt=0"
+        crashed.mkdir(parents=True)
+        (crashed / "part-0.parquet").write_bytes(b"half")
+    good = spark.createDataFrame([("a.csv", datetime(2025, 2, 1), ATM.name, "ABC-001", "1/31/2025", "1", "Lagos", "1", "1", "1", None)],
+                                 rows.schema)
+    for _ in range(2):
+        apply_batch(spark, store, good, "1")
+    assert current_silver(store).count() == 1
+
+
+def test_drop_folder_run_takes_workbooks_and_records_the_run(spark, tmp_path):
+    from returnflow.contracts import MNO
+    from returnflow.plans.ingest import run_drop_folder
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _return_file(folder, "ABC-001_ATM.csv", ATM.data_columns)
+    _return_file(folder, "notes.csv", ["NOTE"])
+    (folder / "ABC-001_trust.xlsx").write_bytes(_xlsx([MNO.data_columns, ["ABC-001", "1/31/2025", "1", "X", "5", "6", None]]))
+    (folder / "broken_card.xlsx").write_bytes(b"made-up broken workbook")
+    got = {r.dataset_type: tuple(r)[1:] for r in run_drop_folder(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert got == {"atm_distribution": (1, 1, 0, 1, 1), "mno_balances": (1, 1, 0, 1, 1),
+                   "card_transactions": (1, 0, 0, 0, 0), None: (1, None, None, None, None)}
+    layers = tmp_path / "out" / "layers"
+    assert spark.read.parquet(str(layers / "_runs")).count() == 3
+    aside = {r.file_name for r in spark.read.parquet(str(layers / "_set_aside")).collect()}
+    assert aside == {"notes.csv", "broken_card.xlsx"}
