@@ -4,8 +4,8 @@
   trend plus a month-of-year seasonal offset, fitted with Spark's regression
   aggregates (``regr_slope``/``regr_intercept``), all on the JVM.
 * ``filing_anomaly_scores``: modified z-scores (Iglewicz and Hoaglin) of each
-  filing's value against the filer's own filings and against its peers in the
-  same month, using exact medians that never sort a whole group in one task.
+  filing's measures against the filer's own filings and against its peers in
+  the same month, using exact medians that never sort a whole group in one task.
 * ``filer_segments``: k-means (Spark ML) over each institution's activity mix
   and size across the seven datasets.
 """
@@ -23,21 +23,14 @@ from returnflow.operators.joins import join_on_keys
 from returnflow.operators.quantiles import lower_quantile
 from returnflow.plans.common import union_all
 from returnflow.plans.datasets import gold_of, silver_of
-
-# The measure that stands for the money value of each kind of return.
-VALUE_MEASURE = {
-    "atm_distribution": "amount_value",
-    "pos_distribution": "local_amount_value",
-    "internet_banking": "domestic_value",
-    "card_transactions": "domestic_value",
-    "mno_balances": "account_balance",
-    "mobile_banking": "trans_value",
-    "money_remittance": "inflow_value",
-}
+from returnflow.session import materialize
 
 Z_FACTOR = 0.6745     # modified z-score scale (median absolute deviation to sigma)
 Z_THRESHOLD = 3.5     # modified z-scores above this are flagged
 Z_INTERVAL = 1.2816   # two-sided 80% normal interval
+MEAN_FACTOR = 1.2533  # mean absolute deviation to sigma, where more than half the values are equal
+
+FEATURES = [f"{c.name}_{m}" for c in CONTRACTS for m in c.measure_names]
 
 
 def _month_index(c):
@@ -86,62 +79,65 @@ def atm_value_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> Da
 
 
 def filings(spark: SparkSession, folder: str) -> DataFrame:
-    """(dataset_type, institution_id, month, value) per filing, from Silver."""
+    """(dataset_type, institution_id, month, measure, value): every measure of every filing, from Silver."""
     return union_all(
-        silver_of(spark, folder, c).groupBy(
-            F.lit(c.name).alias("dataset_type"), "institution_id",
-            month_start("date").alias("month")).agg(
-                F.sum(VALUE_MEASURE[c.name]).cast("double").alias("value"))
+        silver_of(spark, folder, c).groupBy("institution_id", month_start("date").alias("month"))
+        .agg(*[F.sum(m).cast("double").alias(m) for m in c.measure_names])
+        .select(F.lit(c.name).alias("dataset_type"), "institution_id", "month", F.inline(F.array(
+            *[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in c.measure_names])))
         for c in CONTRACTS)
 
 
 def _robust_z(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Median and median absolute deviation of ``lv`` per group of ``keys``."""
+    """Median of ``lv`` per group of ``keys``, and the median and mean distance from it."""
     med = lower_quantile(df, keys, "lv", 0.5).select(*keys, F.col("value").alias(f"{name}_median"))
     dev = df.join(med, keys).withColumn("dev", F.abs(F.col("lv") - F.col(f"{name}_median")))
     mad = lower_quantile(dev, keys, "dev", 0.5).select(*keys, F.col("value").alias(f"{name}_mad"))
-    return med.join(mad, keys)
+    mean = dev.groupBy(*keys).agg(F.avg("dev").alias(f"{name}_mean"))
+    return med.join(mad, keys).join(mean, keys)
 
 
 def anomaly_scores(filed: DataFrame) -> DataFrame:
-    """Modified z-scores of each filing's log value against own history and peers."""
+    """Modified z-scores of each filed figure's log value against own history and peers.
+
+    Where most values are equal the median deviation is zero and the mean
+    deviation takes its place, so a jump after a constant history stands out.
+    """
     f = filed.where(F.col("value").isNotNull()).withColumn(
         "lv", F.signum("value") * F.log1p(F.abs("value")))
-    own = _robust_z(f, ["dataset_type", "institution_id"], "own")
-    peer = _robust_z(f, ["dataset_type", "month"], "peer")
-    scored = f.join(own, ["dataset_type", "institution_id"]).join(peer, ["dataset_type", "month"])
+    history, peers = ["dataset_type", "measure", "institution_id"], ["dataset_type", "measure", "month"]
+    scored = f.join(_robust_z(f, history, "own"), history).join(_robust_z(f, peers, "peer"), peers)
 
     def z(name: str):
-        mad = F.col(f"{name}_mad")
-        return F.when(mad > 0, F.lit(Z_FACTOR) * (F.col("lv") - F.col(f"{name}_median")) / mad)
+        mad, mean = F.col(f"{name}_mad"), F.col(f"{name}_mean")
+        away = F.col("lv") - F.col(f"{name}_median")
+        return F.when(mad > 0, Z_FACTOR * away / mad).when(mean > 0, away / (MEAN_FACTOR * mean))
 
     scored = scored.withColumn("own_score", z("own")).withColumn("peer_score", z("peer"))
     score = F.greatest(F.abs(F.coalesce("own_score", F.lit(0.0))),
                        F.abs(F.coalesce("peer_score", F.lit(0.0))))
-    return scored.select("dataset_type", "institution_id", "month", "value",
+    return scored.select("dataset_type", "institution_id", "month", "measure", "value",
                          "own_score", "peer_score", score.alias("score"),
                          (score > Z_THRESHOLD).alias("flagged"))
 
 
 def filing_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each filing's value is against the filer's history and its peers."""
+    """How unusual each figure of a filing is against the filer's history and its peers."""
     return anomaly_scores(filings(spark, folder))
 
 
 def activity_features(filed: DataFrame) -> DataFrame:
-    """Per institution: log average monthly value per dataset (0 when absent) and months active."""
-    per = filed.groupBy("institution_id", "dataset_type").agg(
-        F.avg(F.log1p(F.greatest(F.col("value"), F.lit(0.0)))).alias("lv"),
-        F.count(F.lit(1)).alias("months"))
-    wide = per.groupBy("institution_id").pivot(
-        "dataset_type", [c.name for c in CONTRACTS]).agg(F.first("lv"))
-    months = per.groupBy("institution_id").agg(F.sum("months").alias("filings"))
-    feats = wide.join(months, "institution_id").fillna(0.0, subset=[c.name for c in CONTRACTS])
-    return feats.withColumnsRenamed({c.name: f"lv_{c.short}" for c in CONTRACTS})
+    """Per institution: mean log value of each measure (0 when never filed) and number of filings."""
+    named = filed.withColumn("feature", F.concat_ws("_", "dataset_type", "measure"))
+    wide = named.groupBy("institution_id").pivot("feature", FEATURES).agg(
+        F.avg(F.log1p(F.greatest(F.col("value"), F.lit(0.0)))))
+    months = filed.select("institution_id", "dataset_type", "month").distinct().groupBy("institution_id").agg(
+        F.count(F.lit(1)).alias("filings"))
+    return wide.join(months, "institution_id").fillna(0.0, subset=FEATURES)
 
 
 def segment_filers(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    cols = [f"lv_{c.short}" for c in CONTRACTS] + ["filings"]
+    cols = [*FEATURES, "filings"]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw_features").transform(
         features.withColumn("filings", F.log1p("filings")))
     scaled = StandardScaler(inputCol="raw_features", outputCol="features",
@@ -156,4 +152,4 @@ def segment_filers(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
 def filer_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Cluster institutions by the mix and size of their monthly activity."""
-    return segment_filers(activity_features(filings(spark, folder)), k)
+    return segment_filers(materialize(activity_features(filings(spark, folder))), k)  # read many times

@@ -49,7 +49,7 @@ def _lower_median(values):
 
 def test_anomaly_scores_match_brute_force(spark, small):
     filed = insights.filings(spark, small)
-    got = {(r.dataset_type, r.institution_id, r.month): r for r in insights.anomaly_scores(filed).collect()}
+    got = {(r.dataset_type, r.institution_id, r.month, r.measure): r for r in insights.anomaly_scores(filed).collect()}
     pdf = pd.DataFrame([r.asDict() for r in filed.collect()]).dropna(subset=["value"])
     pdf["lv"] = [math.copysign(math.log1p(abs(v)), v) for v in pdf["value"]]
 
@@ -57,21 +57,28 @@ def test_anomaly_scores_match_brute_force(spark, small):
         out = {}
         for k, grp in pdf.groupby(keys):
             m = _lower_median(grp["lv"])
-            out[k] = (m, _lower_median([abs(x - m) for x in grp["lv"]]))
+            away = [abs(x - m) for x in grp["lv"]]
+            out[k] = (m, _lower_median(away) / 0.6745 or sum(away) / len(away) * 1.2533)
         return out
 
-    own, peer = robust(["dataset_type", "institution_id"]), robust(["dataset_type", "month"])
+    own, peer = robust(["dataset_type", "measure", "institution_id"]), robust(["dataset_type", "measure", "month"])
     assert len(got) == len(pdf)
     for _, r in pdf.iterrows():
-        g = got[(r.dataset_type, r.institution_id, r.month)]
-        for name, (m, mad) in (("own_score", own[(r.dataset_type, r.institution_id)]),
-                               ("peer_score", peer[(r.dataset_type, r.month)])):
-            want = None if mad == 0 else 0.6745 * (r.lv - m) / mad
+        g = got[(r.dataset_type, r.institution_id, r.month, r.measure)]
+        for name, (m, sigma) in (("own_score", own[(r.dataset_type, r.measure, r.institution_id)]),
+                                 ("peer_score", peer[(r.dataset_type, r.measure, r.month)])):
+            want = None if sigma == 0 else (r.lv - m) / sigma
             assert (g[name] is None) == (want is None)
             if want is not None:
                 assert g[name] == pytest.approx(want, rel=1e-9, abs=1e-9)
 
 
+def test_jump_after_constant_history_is_flagged(spark):
+    rows = [("d", "ABC-001", m, "amount", 5.0 if i < 11 else 5e6) for i, m in enumerate(_months(2024, 12))]
+    filed = spark.createDataFrame(rows, "dataset_type string, institution_id string, month date, measure string, value double")
+    assert [r.value for r in insights.anomaly_scores(filed).collect() if r.flagged] == [5e6]
+
+
 def test_segments_cover_every_filer(spark, small):
     seg = insights.filer_segments(spark, small, k=3)
     rows = seg.collect()
