@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
     groups = jaccard.jaccard_components(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +57,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``folder``."""
+    """Apply all stages to the ``documents`` table in ``folder``.
+
+    A document without ``doc_id`` passes the filters, but the mix can't take it.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, folder))

@@ -103,11 +103,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, long_words: int = 50) -
 
     ``docs`` has ``doc_id`` (unique) and ``text``.  All columns stay;
     ``n_sentences`` and ``removed_sentences`` are added and replace columns of
-    these names.  A null text stays null.  A text whose every sentence repeats
+    these names.  A null text stays null; a text without ``doc_id`` stays whole.  A text whose every sentence repeats
     earlier ones becomes empty; its row stays.
     """
     docs = docs.drop("n_sentences", "removed_sentences")
-    found = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = materialize(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                         .mapInArrow(_span_rows(min_words, long_words), "span long, doc_id long, first int, last int"))
     place = F.struct("doc_id", "first")
     repeated = found.groupBy("span").agg(F.min(place).alias("_kept"), F.count("*").alias("_n")).where("_n > 1")

@@ -210,3 +210,12 @@ def test_empty_tables(docs, spark):
     assert language_model.score_texts(none, F.lit(True)).count() == 0
     assert language_model.score_texts(docs, F.lit(False)).count() == len(TEXTS)
     assert toxicity.score_toxicity(docs, toxicity.learn(none, labels)).count() == len(TEXTS)
+
+
+def test_texts_without_an_identifier(spark):
+    text = prose(5, 60)
+    rows = spark.createDataFrame([(1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
+    cut = passages.remove_repeats(rows).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in cut) == [(0, ""), (0, text), (1, text), (2, "")]
+    assert jaccard.jaccard_components(rows).count() == 4
+    assert mixing.mix_sources(rows.withColumn("source", F.lit("s"))).count() == 4
