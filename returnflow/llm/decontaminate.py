@@ -1,22 +1,17 @@
 """Find passages of benchmark items in a corpus.
 
-A window of an item's size slides over every text.  Its SimHash sums one bit
-vector per five-word shingle, so running sums give the fingerprints of all
-windows.  A multi-index finds every window within ``RADIUS`` bits of an item:
-of four 16-bit blocks at least one then differs in a single bit or none, and a
-table per block lists those values.  Windows that pass are compared exactly,
-by the weighted Jaccard similarity of their shingles, where a shingle weighs
-as often as it occurs.
-
-Sizes are rounded down to a few steps; an item is fingerprinted at its start
-and at its end, and the exact comparison uses its full size.
+A window of an item's size slides over every text and is compared with the item
+by the weighted Jaccard similarity of their five-word shingles, where a shingle
+weighs as often as it occurs.  The search loses no window that is similar
+enough: such a window has a known least number of shingles in common with the
+item, so it holds one of the item's rarest few.  Only those are indexed.
+
+The overlap with an item changes only where one of its shingles enters or
+leaves the window, so a text is compared at these places alone.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,102 +19,93 @@ from pyspark.sql import functions as F
 
 from returnflow.llm.text import binary, by_batch, hash_words, runs
 
-RADIUS = 7
-_BLOCKS = 4
-_SHINGLES_AT_ONCE = 1 << 13
 _ITEM_CHARS = 32_000_000       # of a block of the benchmark, held by every task
 
 
-def _steps(largest: int) -> list[int]:
-    """Window sizes in shingles; each is 1.4 times the one before."""
-    sizes = [1]
-    while sizes[-1] < largest:
-        sizes.append(max(sizes[-1] + 1, sizes[-1] * 7 // 5))
-    return sizes
-
-
-def fingerprints(shingle: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """``(size, SimHashes)`` of all windows of each size; a bit is set if most shingles have it.
-
-    Sums over 1, 2, 4, ... shingles add up to those of any size.
-    """
-    sums = np.unpackbits(shingle.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = sums.astype(np.uint8 if max(sizes) < 256 else np.uint16, copy=False)
-    done, parts, width = dict.fromkeys(sizes, 0), {}, 1
-    while width <= max(sizes):
-        for size in sizes:
-            if size & width and len(shingle) >= size:
-                part = sums[done[size]:done[size] + len(shingle) - size + 1]
-                parts[size] = parts[size] + part if size in parts else part
-                done[size] += width
-        sums = sums[:-width] + sums[width:]
-        width *= 2
-    for size, ones in parts.items():
-        yield size, np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, in one array."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Benchmark:
-    """Items with a multi-index of their fingerprints for each window size."""
+    """Items with an index of their rarest shingles."""
 
     def __init__(self, items: list[tuple[int, str | None]], width: int, percent: int):
         self.width, self.percent = width, percent
         hashes = hash_words([None if t is None else t.encode("utf-8", "surrogatepass") for _, t in items])
-        self.items = [(i, runs(h, width)) for (i, _), h in zip(items, hashes, strict=True) if len(h) >= width]
-        self.counts = [Counter(found.tolist()) for _, found in self.items]
-        steps = np.array(_steps(max((len(f) for _, f in self.items), default=1)))
-        placed = defaultdict(list)
-        for k, (_, found) in enumerate(self.items):
-            size = int(steps[np.searchsorted(steps, min(len(found), 60_000), "right") - 1])
-            (_, prints), = fingerprints(found, [size])
-            placed[size] += {(int(prints[0]), k, 0), (int(prints[-1]), k, len(found) - size)}
-        near = [0, *(1 << b for b in range(16))]
-        self.sizes = {}
-        for size, entries in placed.items():
-            prints = np.array([e[0] for e in entries], np.uint64)
-            table = np.zeros((_BLOCKS, 1 << 16), bool)
-            for b, value in enumerate(prints.view(np.uint16).reshape(-1, _BLOCKS).T):
-                table[b, (value[:, None] ^ np.array(near, np.uint16)).ravel()] = True
-            self.sizes[size] = prints, table, [e[1:] for e in entries]
-
-    def near(self, prints: np.ndarray, size: int):
-        """``(window, item, offset)`` of all windows within the radius of an item."""
-        own, table, entries = self.sizes[size]
-        blocks = prints.view(np.uint16).reshape(-1, _BLOCKS)
-        some = table[0][blocks[:, 0]]
-        for b in range(1, _BLOCKS):
-            some |= table[b][blocks[:, b]]
-        some = np.flatnonzero(some)
-        close = np.bitwise_count(prints[some, None] ^ own) <= RADIUS
-        windows, items = np.nonzero(close) if close.any() else (some[:0], some[:0])
-        for window, k in zip(some[windows].tolist(), items.tolist(), strict=True):
-            yield window, *entries[k]
-
-    def similarity(self, item: int, found: np.ndarray) -> float:
-        counts, other = self.counts[item], Counter(found.tolist())
-        common = sum(min(n, other[s]) for s, n in counts.items())
-        return common / (counts.total() + other.total() - common)
+        found = [(i, runs(h, width)) for (i, _), h in zip(items, hashes, strict=True) if len(h) >= width]
+        self.ids = [i for i, _ in found]
+        self.known = np.unique(np.concatenate([f for _, f in found])) if found else np.zeros(0, np.uint64)
+        self.bits = max(16, len(self.known).bit_length() + 4)
+        self.maybe = np.zeros(1 << self.bits, bool)
+        self.maybe[self._short(self.known)] = True
+        self.items = [np.unique(np.searchsorted(self.known, f), return_counts=True) for _, f in found]
+        self.sizes = [len(f) for _, f in found]
+        self.least = [-(-percent * n // 100) for n in self.sizes]     # shingles in common
+        spread = np.zeros(len(self.known), np.int64)
+        for shingle, _ in self.items:
+            spread[shingle] += 1
+        keys, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k, (shingle, counts) in enumerate(self.items):
+            order = np.argsort(spread[shingle], kind="stable")
+            before = np.cumsum(counts[order]) - counts[order]
+            keys.append(shingle[order[before <= self.sizes[k] - self.least[k]]])
+            owners.append(np.full(len(keys[-1]), k))
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        self.owners = owners[np.argsort(keys, kind="stable")]
+        self.n_owners = np.bincount(keys, minlength=len(self.known))
+        self.first_owner = np.cumsum(self.n_owners) - self.n_owners
+
+    def _short(self, shingle: np.ndarray) -> np.ndarray:
+        return shingle >> np.uint64(64 - self.bits)
+
+    def best(self, item: int, places: np.ndarray, shingle: np.ndarray, length: int) -> tuple[float, int]:
+        """Similarity and start of the window most like the item, the earliest of several.
+
+        ``places`` of a text of ``length`` shingles hold the known ones in
+        ``shingle``.  Windows may reach over the ends of the text.
+        """
+        own, counts = self.items[item]
+        size = self.sizes[item]
+        at = np.minimum(np.searchsorted(own, shingle), len(own) - 1)
+        mine = own[at] == shingle
+        places, at = places[mine], at[mine]
+        if len(places) < self.least[item]:
+            return 0.0, 0
+        # A shingle counts while the window holds fewer later ones of its kind than the item has.
+        order = np.argsort(at, kind="stable")
+        earlier = np.arange(len(at)) - counts[at[order]]
+        same = (earlier >= 0) & (at[order[earlier]] == at[order])
+        enter = places - size + 1
+        enter[order[same]] = np.maximum(enter[order[same]], places[order[earlier[same]]] + 1)
+        enter.sort()
+        starts = np.union1d(enter, places)
+        common = np.searchsorted(enter, starts, "right") - np.searchsorted(places, starts)
+        held = np.minimum(starts + size, length) - np.maximum(starts, 0)
+        alike = common / (size + held - common)
+        top = int(np.argmax(alike))
+        return float(alike[top]), max(int(starts[top]), 0)
 
     def search(self, shingle: np.ndarray, ends: np.ndarray):
-        """``(place, item, similarity)`` of windows alike to an item.
+        """``(text, item, similarity, place)`` of the best passage of each item in each text.
 
         ``shingle`` holds the shingles of several texts, ``ends`` where each text's shingles end.
         """
-        if not self.sizes:
+        places = np.flatnonzero(self.maybe[self._short(shingle)])
+        if not len(self.known) or not len(places):
             return
-        largest = max(self.sizes)
-        for start in range(0, len(shingle), _SHINGLES_AT_ONCE):
-            part = shingle[start:start + _SHINGLES_AT_ONCE + largest - 1]
-            for size, prints in fingerprints(part, list(self.sizes)):
-                for window, item, offset in self.near(prints[:_SHINGLES_AT_ONCE], size):
-                    text = np.searchsorted(ends, start + window, "right")
-                    low = ends[text - 1] if text else 0
-                    first = max(start + window - offset, low)
-                    last = min(start + window - offset + len(self.items[item][1]), ends[text])
-                    if start + window + size > ends[text]:
-                        continue
-                    alike = self.similarity(item, shingle[first:last])
-                    if 100 * alike >= self.percent:
-                        yield int(first), item, alike
+        found = np.minimum(np.searchsorted(self.known, shingle[places]), len(self.known) - 1)
+        real = self.known[found] == shingle[places]
+        places, found = places[real], found[real]
+        text = np.searchsorted(ends, places, "right")
+        n = self.n_owners[found]
+        pairs = np.unique(np.repeat(text, n) * len(self.items) + self.owners[_ranges(self.first_owner[found], n)])
+        for k, item in zip(*(x.tolist() for x in np.divmod(pairs, len(self.items))), strict=True):
+            low, high = np.searchsorted(text, [k, k + 1])
+            start = int(ends[k - 1]) if k else 0
+            alike, place = self.best(item, places[low:high] - start, found[low:high], int(ends[k]) - start)
+            if 100 * alike >= self.percent:
+                yield k, item, alike, place
 
 
 def _search_texts(benchmark):
@@ -129,13 +115,8 @@ def _search_texts(benchmark):
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             docs = batch.column(0).to_pylist()
             each = [runs(h, items.width) if len(h) >= items.width else h[:0] for h in hash_words(binary(batch.column(1)))]
-            ends = np.cumsum([len(e) for e in each])
-            best = {}
-            for place, item, alike in items.search(np.concatenate(each), ends):
-                text = int(np.searchsorted(ends, place, "right"))
-                key, start = (text, item), place - (int(ends[text - 1]) if text else 0)
-                best[key] = max(best.get(key, (0.0, 0)), (alike, -start))
-            rows = [(docs[text], items.items[item][0], alike, -start) for (text, item), (alike, start) in best.items()]
+            rows = [(docs[text], items.ids[item], alike, place) for text, item, alike, place
+                    in items.search(np.concatenate(each), np.cumsum([len(e) for e in each]))]
             columns = list(zip(*rows, strict=True)) or [[], [], [], []]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.float64(), pa.int64()], strict=True)],

@@ -110,6 +110,35 @@ def test_leaks_are_found_and_clean_texts_left(spark, docs):
     assert next(r for r in found if r["doc_id"] == 1)["first_word"] == 90
 
 
+def test_edited_leaks_equal_brute_force(spark):
+    """Every window of an item's size, with the item edited in all places and cut off by the text's ends."""
+    items = {k: prose(700 + k, 12 + k) for k in range(48)} | {90: "so it goes on and " * 9}
+    rows = []
+    for k, item in items.items():
+        split = item.split()
+        for place in range(0, len(split), 3):
+            changed = " ".join([*split[:place], "changed", *split[place + 1:]])
+            rows.append((len(rows), f"{prose(k, 30)} {changed} {prose(k + 1, 9)}"))
+        rows += [(len(rows), " ".join(split[len(split) // 8:]) + " " + prose(k, 40)),
+                 (len(rows) + 1, prose(k, 40) + " " + " ".join(split[:-(len(split) // 7)]))]
+    expected = {}
+    grams = {k: [tuple(words(t)[i:i + 5]) for i in range(len(words(t)) - 4)] for k, t in items.items()}
+    for doc, text in rows:
+        own = [tuple(words(text)[i:i + 5]) for i in range(len(words(text)) - 4)]
+        for k, item in grams.items():
+            if len(set(own) & set(item)) < len(set(item)) / 3:
+                continue
+            for start in range(1 - len(item), len(own)):
+                window, whole = Counter(own[max(start, 0):start + len(item)]), Counter(item)
+                alike = (window & whole).total() / (window | whole).total()
+                if alike >= 0.8 and alike > expected.get((doc, k), (0, 0))[0]:
+                    expected[doc, k] = alike, max(start, 0)
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert len(expected) > 200
+    assert {(r["doc_id"], r["item_id"]): (r["similarity"], r["first_word"]) for r in found} == expected
+
+
 def test_repeated_passages_keep_their_first_place(spark):
     shared = prose(600, 63)
     rows = [(1, f"Alone here. {shared} Ends one.", 5), (2, f"Other start. {shared} Ends two.", 5), (3, shared, 5), (4, None, 5),
