@@ -5,6 +5,12 @@ sentence on, as many sentences as it takes to reach ``min_words`` words, two
 at least.  A span's first occurrence, by document and place, stays.  Sentences
 covered by any later occurrence go.  A sentence with ``long_words`` words or
 more is a span by itself.
+
+Long sentences are divided at places that depend only on the words nearby, so
+two copies of a passage are divided alike whatever surrounds them.  At most
+``_WHOLE_WORDS`` words at either end of a passage belong to pieces that differ.
+Of a passage of more than 50 words that leaves 21 at least in several equal
+pieces, enough for a span of the default size.
 """
 
 from __future__ import annotations
@@ -23,19 +29,34 @@ from returnflow.session import materialize
 
 _SENTENCE = re.compile(rb"[^.!?\n]*[.!?\n]+[ \t\r]*|[^.!?\n]+")
 _CLAUSE = re.compile(rb"[^,;:|]*[,;:|]+[ \t\r]*|[^,;:|]+")
+_WORD = re.compile(rb"\s*\S+\s*")
 _LONG_CHARS = 120
+_NEARBY = 8                        # words among which one ends a piece
+_WHOLE_WORDS = 2 * _NEARBY - 1     # of a sentence or clause that need not be divided
+
+
+def _divide(clause: bytes) -> list[bytes]:
+    """Parts of a long clause; of any ``_NEARBY`` words in a row, the one with the least hash ends a part."""
+    found = _WORD.findall(clause)
+    if len(found) <= _WHOLE_WORDS:
+        return [clause]
+    order = [(xxhash.xxh3_64_intdigest(w.strip().lower()), -k) for k, w in enumerate(found)]
+    ends = sorted({1 - min(order[k:k + _NEARBY])[1] for k in range(len(order) - _NEARBY + 1)} | {len(found)})
+    return [b"".join(found[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
 
 
 def sentences(text: bytes | None) -> list[bytes]:
     """Pieces of the text that each end with a sentence or line; joined they are the text.
 
-    Long sentences are divided into clauses, so that a repeated passage which
-    begins or ends within one is still covered almost whole.
+    Long sentences are divided into clauses and long clauses between words, so
+    that a repeated passage which begins or ends within one is still covered
+    almost whole.
     """
     out = []
     for piece in _SENTENCE.findall(text or b""):
-        if len(piece) > _LONG_CHARS:
-            out += _CLAUSE.findall(piece)
+        if len(piece) > _LONG_CHARS or len(piece) > 2 * _WHOLE_WORDS and len(piece.split()) > _WHOLE_WORDS:
+            for clause in _CLAUSE.findall(piece):
+                out += _divide(clause) if len(clause) > 2 * _WHOLE_WORDS else [clause]
         else:
             out.append(piece)
     return out

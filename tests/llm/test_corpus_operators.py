@@ -153,6 +153,25 @@ def test_repeated_passages_keep_their_first_place(spark):
         assert b"".join(passages.sentences(data)) == data
 
 
+def test_repeats_within_unpunctuated_text_go(spark):
+    """Passages of 51 words with few or no marks, set into the middle of other sentences."""
+    plain = [re.sub(r"[^\w\s]", "", prose(800 + k, 400)).split() for k in range(80)]
+    rows = []
+    for k, split in enumerate(plain):
+        passage = split[:51]
+        for place in ([], [25], [14, 36], [15, 34])[k % 4]:
+            passage[place] += ".,"[k // 4 % 2]
+        for n, (before, after) in enumerate([(60, 150), (150 + k, 300)]):
+            rows.append((2 * k + n, " ".join([*split[before:before + 9 + 40 * n], *passage, *split[after:after + 30]])))
+    found = {r["doc_id"]: r["text"] for r in passages.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for first, text in rows[::2]:
+        assert found[first] == text
+        runs = {tuple(text.split()[k:k + 51]) for k in range(len(text.split()) - 50)}
+        other = found[first + 1].split()
+        assert not any(tuple(other[k:k + 51]) in runs for k in range(len(other) - 50))
+
+
 def test_fingerprints(docs):
     found = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(docs).collect()}
     order = sorted(found, reverse=True)
