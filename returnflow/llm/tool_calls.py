@@ -15,6 +15,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
+from fractions import Fraction
+from functools import lru_cache
+from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
@@ -26,6 +30,16 @@ from returnflow.session import materialize
 
 _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "object": dict, "array": list,
           "null": type(None)}
+# Keywords by what they hold: schemas by name, a list of schemas, one schema, or plain values.
+_NAMED = {"properties", "patternProperties", "$defs", "definitions"}
+_LISTED = {"anyOf", "oneOf", "allOf", "prefixItems"}
+_SINGLE = {"items", "additionalProperties", "not"}
+_LIMITS = {"minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf", "minLength", "maxLength", "minItems",
+           "maxItems", "minProperties", "maxProperties"}
+_PLAIN = {"type", "enum", "const", "required", "pattern", "uniqueItems", "$ref"}
+# These only describe a value; by the JSON Schema standard so does "format".
+_REMARKS = {"title", "description", "default", "examples", "format", "deprecated", "readOnly", "writeOnly", "$schema", "$id",
+            "$comment"}
 
 
 def canonical(value) -> str:
@@ -50,10 +64,69 @@ def references(value) -> list[str]:
     return [r for v in value for r in references(v)] if isinstance(value, list) else []
 
 
-def problem(value, schema: dict, at: str = "arguments") -> str | None:
+@lru_cache(maxsize=1000)
+def _pattern(text: str) -> re.Pattern:
+    """A schema's regular expression, in which ``$`` is the very end of the text."""
+    return re.compile(re.sub(r"(\\.|\[(?:\\.|[^\]\\])*\])|\$", lambda m: m[1] or r"\Z", text))
+
+
+def _referred(root, pointer: str):
+    """The part of a schema that a ``$ref`` within it names."""
+    if pointer != "#" and not pointer.startswith("#/"):
+        raise LookupError(pointer)
+    for name in unquote(pointer).split("/")[1:]:
+        root = root[int(name) if isinstance(root, list) else name.replace("~1", "/").replace("~0", "~")]
+    return root
+
+
+def unsupported(schema, root=None) -> str | None:
+    """The first keyword of a schema that :func:`problem` can't check."""
+    root = schema if root is None else root
+    if isinstance(schema, bool):
+        return None
+    if not isinstance(schema, dict):
+        return "schema"
+    for key, held in sorted(schema.items()):
+        inner = []
+        try:
+            if key in _NAMED:
+                inner = list(held.values())
+                if key == "patternProperties":
+                    list(map(_pattern, held))
+            elif key in _LISTED:
+                inner = list(held)
+            elif key in _SINGLE:
+                inner = [held]
+                if isinstance(held, list):
+                    return key
+            elif key == "pattern":
+                _pattern(held)
+            elif key == "$ref":
+                _referred(root, held)
+            elif key == "type" and not set([held] if isinstance(held, str) else held) <= set(_TYPES):
+                return key
+            elif key in _LIMITS and (isinstance(held, bool) or not isinstance(held, (int, float)) or key == "multipleOf" and held <= 0):
+                return key
+            elif key not in _LIMITS | _PLAIN | _REMARKS and not key.startswith("x-"):
+                return key
+        except (LookupError, ValueError, TypeError, AttributeError, re.error):
+            return key
+        if found := next(filter(None, (unsupported(part, root) for part in inner)), None):
+            return found
+    return None
+
+
+def problem(value, schema, at: str = "arguments", root=None) -> str | None:
     """The first way in which a value breaks a schema; references fit everywhere."""
-    if isinstance(value, dict) and set(value) == {"$result"}:
+    root = schema if root is None else root
+    if isinstance(value, dict) and set(value) == {"$result"} or schema is True:
         return None
+    if schema is False:
+        return f"{at} is not allowed"
+
+    def fits(part) -> bool:
+        return problem(value, part, at, root) is None
+
     kinds = schema.get("type")
     kinds = [kinds] if isinstance(kinds, str) else kinds or []
     whole = isinstance(value, float) and value.is_integer()
@@ -61,26 +134,72 @@ def problem(value, schema: dict, at: str = "arguments") -> str | None:
             (isinstance(value, _TYPES[k]) or k == "integer" and whole) and (k == "boolean" or not isinstance(value, bool))
             for k in kinds):
         return f"{at} is not {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{at} is not one of the values allowed"
+    for allowed in [schema[k] if k == "enum" else [schema[k]] for k in ("enum", "const") if k in schema]:
+        if canonical(value) not in map(canonical, allowed):
+            return f"{at} is not one of the values allowed"
     if isinstance(value, (int, float)) and not isinstance(value, bool):
-        if value < schema.get("minimum", value) or value > schema.get("maximum", value):
+        if (value < schema.get("minimum", value) or value > schema.get("maximum", value)
+                or value <= schema.get("exclusiveMinimum", -math.inf) or value >= schema.get("exclusiveMaximum", math.inf)):
             return f"{at} is out of range"
+        if "multipleOf" in schema and Fraction(str(value)) % Fraction(str(schema["multipleOf"])):
+            return f"{at} is not a multiple of {schema['multipleOf']}"
+    for kind, unit in ((str, "Length"), (list, "Items"), (dict, "Properties")):
+        if isinstance(value, kind) and not schema.get(f"min{unit}", 0) <= len(value) <= schema.get(f"max{unit}", math.inf):
+            return f"{at} is too short or too long"
+    if isinstance(value, str) and "pattern" in schema and not _pattern(schema["pattern"]).search(value):
+        return f"{at} does not match its pattern"
     if isinstance(value, dict):
         own = schema.get("properties", {})
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name} is missing"
         for name in sorted(value):
-            if name not in own and schema.get("additionalProperties") is False:
+            parts = [own[name]] if name in own else []
+            parts += [part for text, part in schema.get("patternProperties", {}).items() if _pattern(text).search(name)]
+            if not parts and schema.get("additionalProperties") is False:
                 return f"{at}.{name} is not known"
-            if found := problem(value[name], own.get(name, {}), f"{at}.{name}"):
-                return found
+            for part in parts or [schema.get("additionalProperties", True)]:
+                if found := problem(value[name], part, f"{at}.{name}", root):
+                    return found
     if isinstance(value, list):
-        return next((p for k, v in enumerate(value) if (p := problem(v, schema.get("items", {}), f"{at}[{k}]"))), None)
+        first = schema.get("prefixItems", [])
+        for k, item in enumerate(value):
+            if found := problem(item, first[k] if k < len(first) else schema.get("items", True), f"{at}[{k}]", root):
+                return found
+        if schema.get("uniqueItems") and len(set(map(canonical, value))) < len(value):
+            return f"{at} has equal items"
+    for part in [*([_referred(root, schema["$ref"])] if "$ref" in schema else []), *schema.get("allOf", [])]:
+        if found := problem(value, part, at, root):
+            return found
+    if "anyOf" in schema and not any(map(fits, schema["anyOf"])):
+        return f"{at} fits none of its alternatives"
+    if "oneOf" in schema:
+        n = sum(map(fits, schema["oneOf"]))
+        if n == 0 or n > 1 and not references(value):       # a result still to come may tell them apart
+            return f"{at} fits {'several' if n else 'none'} of its alternatives"
+    if "not" in schema and not references(value) and fits(schema["not"]):
+        return f"{at} is not allowed"
     return None
 
 
+@lru_cache(maxsize=1000)
+def _schema(text: str):
+    """A tool's schema and its first keyword that can't be checked."""
+    schema = json.loads(text)
+    return schema, unsupported(schema)
+
+
+def _check(value, text: str) -> str | None:
+    """What is wrong with the arguments or with the schema itself."""
+    schema, keyword = _schema(text)
+    if keyword:
+        return f"schema keyword {keyword} is not supported"
+    try:
+        return problem(value, schema)
+    except RecursionError:
+        return "schema keyword $ref is not supported"       # it refers to itself without end
+
+
 def _load(text: str | None):
     try:
         return json.loads(text or "")
@@ -139,7 +258,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     results the first after the call.  Returns ``conv_id, step, turn, place,
     call_id, status, record``; ordered by these, calls follow what they need.
     ``status`` is ``linked``, ``no result``, ``circular``, ``unknown tool`` or
-    what is wrong with the arguments.
+    what is wrong with the arguments, or the schema's keyword that can't be checked.
     """
     events = materialize(messages.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"),
@@ -162,7 +281,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         out = []
         for call, tool, arguments, schema, result, step in rows.itertuples(index=False, name=None):
             given = json.loads(arguments)
-            status = ("unknown tool" if schema is None else problem(given, json.loads(schema))
+            status = ("unknown tool" if schema is None else _check(given, schema)
                       or ("circular" if pd.isna(step) else "no result" if result is None else "linked"))
             out.append((status, canonical({"arguments": given, "id": call, "name": tool,
                                            "result": None if result is None else json.loads(result)})))

@@ -59,3 +59,31 @@ def test_tool_calls_are_linked_and_ordered(spark):
         (2, "d"): "circular", (2, "e"): "circular", (2, "f"): "no result"}
     assert found[1, "a"]["step"] == 0 and found[1, "b"]["step"] == 1
     assert found[1, "b"]["record"] == '{"arguments":{"x":2,"y":{"$result":"a"}},"id":"b","name":"add","result":{"a":2,"z":1}}'
+
+
+@pytest.mark.parametrize(("schema", "good", "bad"), [
+    ({"anyOf": [{"type": "string"}, {"type": "null"}]}, ["a", None], [1]),
+    ({"oneOf": [{"minimum": 5}, {"maximum": 7}]}, [4, 8], [6]),
+    ({"allOf": [{"minimum": 5}, {"maximum": 7}], "not": {"const": 6}}, [5, 7], [4, 6, 8]),
+    ({"$ref": "#/properties/x/$defs/a~1b", "$defs": {}}, ["aa"], ["a", 3]),
+    ({"const": 1}, [1, 1.0], [True, "1"]),
+    ({"enum": [True, "b"]}, [True, "b"], [1, "c"]),
+    ({"pattern": "^[a$]+$"}, ["a$"], ["b", "a\n"]),
+    ({"minLength": 2, "maxLength": 3}, ["ab", 7], ["a", "abcd"]),
+    ({"minItems": 1, "maxItems": 2, "uniqueItems": True}, [[1], [1, True]], [[], [1, 2, 3], [1, 1.0]]),
+    ({"prefixItems": [{"type": "string"}], "items": {"type": "integer"}}, [["a", 1], []], [[1], ["a", "b"]]),
+    ({"exclusiveMinimum": 0, "exclusiveMaximum": 1, "multipleOf": 0.1}, [0.3], [0, 1, 0.25]),
+    ({"additionalProperties": {"type": "string"}, "patternProperties": {"^n": {"type": "integer"}}},
+     [{"a": "b", "n1": 2}], [{"a": 1}, {"n1": "b"}]),
+    ({"if": {"type": "string"}}, [], [1]),
+    ({"anyOf": [{"contains": {}}, True]}, [], [[1]]),
+    ({"$ref": "https://example.org/other.json"}, [], [1]),
+    ({"$ref": "#/properties/x"}, [], [1]),
+])
+def test_arguments_are_checked_by_all_keywords(schema, good, bad):
+    if "$defs" in schema:
+        schema = schema | {"$defs": {"a/b": {"type": "string", "minLength": 2}}}
+    text = json.dumps({"type": "object", "properties": {"x": schema}})
+    assert [tool_calls._check({"x": value}, text) for value in good] == [None] * len(good)
+    assert all(tool_calls._check({"x": value}, text) for value in bad)
+    assert tool_calls._check({"x": {"$result": "a"}}, text) is None or not good
