@@ -2,5 +2,6 @@
 
 Each module is one operation on DataFrames: token counts, mixing, toxicity,
 tool-call linking, near-duplicate joins, benchmark decontamination, WARC
-archives, fingerprints, language-model scores and repeated-passage removal.
+archives, fingerprints, language-model scores, repeated-passage removal,
+quality scores, ranked search and trees of shared conversation openings.
 """
