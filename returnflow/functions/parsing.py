@@ -29,6 +29,10 @@ _EDGE_SPACE = r"\A[\s\p{Cntrl}]+|[\s\p{Cntrl}]+\z"
 _NUMBER_WITH_FRACTION = r"\A([+-]?)([0-9]*)(?:\.[0-9]*)?\z"
 
 
+# What a cast to a number ignores at either end of a text.
+_BLANKS = "".join(map(chr, range(33)))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -63,7 +67,9 @@ def is_negative(c: Column | str, formatted: bool) -> Column:
     The sign is read from the text, as ``-0.004`` rounds to zero and a number
     with too many digits has no decimal value.
     """
-    text = _ungrouped(c) if formatted else F.trim(_col(c))
+    text = F.trim(_col(c), F.lit(_BLANKS))
+    if formatted:
+        text = F.translate(text, ",", "")
     return text.startswith("-") & text.rlike(_BELOW_ZERO)
 
 

@@ -4,11 +4,10 @@ The reporting date is part of every return key, so months are independent:
 a new batch can only change the Silver and Gold rows of the months its
 accepted rows fall in.  Each batch is stored append-only (quarantined rows by
 batch id, accepted raw rows by batch id and month); then only the touched
-months are rebuilt from all accepted rows of those months and published as
-new month versions.  Untouched months keep their stored rows and
-``_aggregated_at``.  Nothing is deleted: a month's current rows are its
-newest complete version.  Re-applying a batch id (a replayed stream batch)
-stores nothing twice and rebuilds the same months to the same rows.
+months are rebuilt from all accepted rows of those months and replaced.
+Untouched months keep their stored rows and ``_aggregated_at``.  Re-applying a
+batch id (a replayed stream batch) stores nothing twice and rebuilds the same
+months to the same rows.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from returnflow.config import DEFAULT_AS_OF
 from returnflow.contracts import DatasetContract
 from returnflow.functions.parsing import month_start
 from returnflow.operators.dedup import keep_first
-from returnflow.plans.batches import BATCH, BatchTable
+from returnflow.plans.batches import BATCH, BatchTable, replace_partitions
 from returnflow.plans.layers import (
     K_DATE,
     conform_keyed,
@@ -32,47 +31,28 @@ from returnflow.plans.layers import (
     newest_first,
     quarantine_layer,
 )
-from returnflow.session import list_dir, new_run_id, path_exists, utc_now
+from returnflow.session import utc_now
 
 
 class MonthStore:
-    """Tables of one dataset under ``root``: quarantine, accepted, silver, gold."""
+    """Tables of one dataset under ``root``: quarantine, accepted, silver, gold.
+
+    The first two are partitioned by batch, the others by month.
+    """
 
     def __init__(self, spark: SparkSession, root: str, contract: DatasetContract):
         self.spark = spark
         self.root = root.rstrip("/")
         self.contract = contract
 
-    def _dir(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
     def batches(self, table: str) -> BatchTable:
-        return BatchTable(self.spark, self._dir(table))
-
-    def current_versions(self, table: str) -> dict[str, str]:
-        """month value -> newest complete version holding it."""
-        base = self._dir(table)
-        latest: dict[str, str] = {}
-        for vname, is_dir in sorted(list_dir(self.spark, base)):
-            if not (is_dir and vname.startswith("v=")
-                    and path_exists(self.spark, f"{base}/{vname}/_SUCCESS")):
-                continue
-            for mname, mdir in list_dir(self.spark, f"{base}/{vname}"):
-                if mdir and mname.startswith("month="):
-                    latest[mname[len("month="):]] = vname[2:]
-        return latest
-
-    def publish_months(self, df: DataFrame, table: str, version: str) -> None:
-        df.write.mode("errorifexists").partitionBy("month").parquet(f"{self._dir(table)}/v={version}")
-
-    def read_current(self, table: str) -> DataFrame | None:
-        latest = self.current_versions(table)
-        if not latest:
-            return None
-        base = self._dir(table)
-        paths = [f"{base}/v={v}/month={m}" for m, v in sorted(latest.items())]
-        df = self.spark.read.option("basePath", base).parquet(*paths)
-        return df.drop("v").withColumn("month", F.col("month").cast("date"))
+        return BatchTable(self.spark, f"{self.root}/{table}")
+
+    def replace_months(self, df: DataFrame, table: str) -> None:
+        replace_partitions(df, f"{self.root}/{table}", ["month"])
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{table}").withColumn("month", F.col("month").cast("date"))
 
 
 def apply_batch(spark: SparkSession, store: MonthStore, batch: DataFrame, batch_id: str,
@@ -86,31 +66,27 @@ def apply_batch(spark: SparkSession, store: MonthStore, batch: DataFrame, batch_
     run_time = run_time or utc_now()
     store.batches("quarantine").append(quarantine_layer(batch, c, as_of, run_time), batch_id)
     accepted = keyed_accepted(batch, c, as_of).withColumn("month", month_start(K_DATE))
-    stored = store.batches("accepted").append(accepted, batch_id, partition_by=("month",))
-    # A batch without accepted rows has no files to take a schema from.
-    touched = spark.read.schema(accepted.schema).parquet(stored).select("month").distinct()
+    store.batches("accepted").append(accepted, batch_id, partition_by=("month",))
+    history = store.batches("accepted").read()
+    if history is None:
+        return None
+    touched = history.where(F.col(BATCH) == batch_id).select("month").distinct()
     months = [r["month"] for r in touched.collect()]  # as many as the calendar has
     if not months:
         return None
     # Literal months on the partition column keep the other months' files unread.
-    history = store.batches("accepted").read()
     rows = history.where(F.col("month").isin(months)).drop(BATCH, "month")
     silver = conform_keyed(keep_first(rows, key_columns(c), newest_first(c)), c)
-    version = new_run_id(run_time)
-    store.publish_months(silver.withColumn("month", month_start("date")), "silver", version)
-    stored = store.spark.read.parquet(f"{store._dir('silver')}/v={version}")
-    stored = stored.withColumn("month", F.col("month").cast("date"))
-    gold = gold_layer(stored.drop("month"), c, run_time)
-    store.publish_months(gold, "gold", version)
+    store.replace_months(silver.withColumn("month", month_start("date")), "silver")
+    stored = store.read("silver").where(F.col("month").isin(months))
+    store.replace_months(gold_layer(stored.drop("month"), c, run_time), "gold")
     return touched
 
 
 def current_gold(store: MonthStore) -> DataFrame:
     """Gold as currently stored, in the Gold column order."""
-    gold = store.read_current("gold")
-    return gold.select(*store.contract.gold_columns)
+    return store.read("gold").select(*store.contract.gold_columns)
 
 
 def current_silver(store: MonthStore) -> DataFrame:
-    silver = store.read_current("silver")
-    return silver.select(*store.contract.silver_columns)
+    return store.read("silver").select(*store.contract.silver_columns)

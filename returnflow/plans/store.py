@@ -4,7 +4,8 @@ Each publish writes a new folder ``<root>/<dataset>/<layer>/v=<version>``
 and never touches earlier ones, so a reader never sees a half-written table
 and a job never overwrites a table it is reading.  The current table of a
 layer is its greatest complete version (one with a ``_SUCCESS`` marker).
-Old versions are retired by the snapshot retention job, not here.
+Layers that belong together are staged first and then shown together, so a
+job that fails half-way leaves all of them as they were.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from returnflow.session import list_dir, path_exists, work_dir
+from returnflow.session import list_dir, move_dir, new_run_id, path_exists, work_dir
 
 
 class LayerStore:
@@ -42,6 +43,27 @@ class LayerStore:
         writer.parquet(path)
         return path
 
+    def stage(self, df: DataFrame, dataset: str, layer: str, version: str) -> str:
+        """Write ``df`` where no reader looks; :meth:`show` makes it a version."""
+        path = f"{self.root}/_staged/{version}/{dataset}/{layer}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def show(self, dataset: str, layers: Sequence[str], version: str) -> list[str]:
+        """Make the staged layers of a dataset their new versions; returns the paths."""
+        paths = [self.version_path(dataset, layer, version) for layer in layers]
+        for layer, path in zip(layers, paths, strict=True):
+            move_dir(self.spark, f"{self.root}/_staged/{version}/{dataset}/{layer}", path)
+        return paths
+
+    def extend(self, df: DataFrame, dataset: str, layer: str) -> str:
+        """Append rows to a layer's current version, or publish the first one."""
+        path = self.latest_path(dataset, layer)
+        if path is None:
+            return self.publish(df, dataset, layer, new_run_id())
+        df.write.mode("append").parquet(path)
+        return path
+
     def versions(self, dataset: str, layer: str) -> list[str]:
         base = self.table_dir(dataset, layer)
         found = [name[2:] for name, is_dir in list_dir(self.spark, base)

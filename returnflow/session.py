@@ -76,9 +76,26 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(p)]
 
 
+def move_dir(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    fs, src = _fs_and_path(spark, source)
+    _, dst = _fs_and_path(spark, target)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller made itself."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def make_read_only(spark: SparkSession, path: str) -> None:
     """Remove write permission from every file under ``path``."""
     fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return
     jvm = spark.sparkContext._jvm
     perm = jvm.org.apache.hadoop.fs.permission.FsPermission.createImmutable(0o444)
     it = fs.listFiles(p, True)

@@ -86,33 +86,43 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     return read_csv_files(spark, list_files(spark, folder, [".csv"]), columns)
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The headed CSV files in ``paths``, columns bound by header name.
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> tuple[dict[str, tuple[str, ...]], dict[str, str]]:
+    """Column names of each headed CSV file; and an error for each file that cannot be opened.
 
-    Returns ``file_name`` plus ``columns`` as strings (absent ones NULL,
-    extra ones ignored).  Values keep surrounding spaces and embedded line
-    breaks.  Files without a header are skipped and reported in the log.
+    An empty file has no names.  Only the first line of each file is read, many files at a time.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-
     def header_of(path: str):
         try:
-            return path, _first_line(spark, path), None
-        except Exception as exc:  # an unreadable file is reported, not fatal
-            return path, None, exc
+            line = _first_line(spark, path)
+            return path, tuple(h.strip() for h in next(csv.reader([line]))) if line else (), None
+        except Exception as exc:  # reported by the caller
+            return path, None, f"{type(exc).__name__}: {exc}".splitlines()[0]
 
-    # Only the first line of each file is read, many files at a time.
     with ThreadPoolExecutor(max_workers=min(32, max(1, len(paths)))) as pool:
-        headers = list(pool.map(header_of, paths))
-    for path, header, exc in headers:
-        if exc is not None:
-            log.warning("skipping unreadable file %s: %s", path, exc)
-            continue
-        if not header:
+        found = list(pool.map(header_of, paths))
+    return {p: names for p, names, error in found if error is None}, {p: error for p, _, error in found if error}
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str],
+                   headers: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """The headed CSV files in ``paths``, columns bound by header name.
+
+    Returns ``file_name`` plus ``columns`` as strings (absent ones NULL,
+    extra ones ignored).  Values keep surrounding spaces and embedded line
+    breaks.  ``headers`` gives the files' column names if they are known or
+    are to be read under other ones.  Files that cannot be opened or have no
+    header are skipped and reported in the log.
+    """
+    if headers is None:
+        headers, unopened = csv_headers(spark, paths)
+        for path, error in unopened.items():
+            log.warning("skipping unreadable file %s: %s", path, error)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        if headers.get(path):
+            groups.setdefault(headers[path], []).append(path)
+        elif path in headers:
             log.warning("skipping file without a header: %s", path)
-            continue
-        names = tuple(h.strip() for h in next(csv.reader([header])))
-        groups.setdefault(names, []).append(path)
     frames = []
     for names, paths in groups.items():
         schema = StructType([StructField(f"__c{i}", StringType()) for i in range(len(names))])

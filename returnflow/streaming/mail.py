@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from returnflow.plans.batches import BATCH, BatchTable
+from returnflow.plans.batches import BATCH, BatchTable, stream_batch
 from returnflow.session import utc_now
 from returnflow.sources.mail import mail_attachments
 
@@ -29,13 +29,12 @@ class MailboxStore:
 
 def _poll_batch(store: MailboxStore):
     def run(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{epoch:012d}"
-        if store.read_marks.has(batch_id):  # marked last, so this batch is complete
-            return
+        batch_id = stream_batch(epoch)
         unread = batch.where(~F.col("seen"))
         marks = store.read_marks.read()
         if marks is not None:
-            unread = unread.join(marks.select("message_id"), "message_id", "left_anti")
+            earlier = marks.where(F.col(BATCH) < batch_id)  # a repeated batch does not stop itself
+            unread = unread.join(earlier.select("message_id"), "message_id", "left_anti")
         store.attachments.append(mail_attachments(unread), batch_id)
         store.read_marks.append(unread.select("message_id").distinct().withColumn(
             "marked_at", F.lit(utc_now()).cast("timestamp")), batch_id)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from returnflow.contracts import INGESTED_AT, DatasetContract
 from returnflow.functions.parsing import utc_date
 from returnflow.operators.validate import REASON, flag_rows
-from returnflow.plans.batches import BATCH, BatchTable
+from returnflow.plans.batches import BATCH, BatchTable, stream_batch
 
 
 def rejected_by_day(streams: dict[DatasetContract, DataFrame]) -> DataFrame:
@@ -36,7 +36,7 @@ def rejected_by_day(streams: dict[DatasetContract, DataFrame]) -> DataFrame:
 def start_rejected_by_day(streams: dict[DatasetContract, DataFrame], out_root: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def publish(result: DataFrame, epoch: int) -> None:
-        BatchTable(result.sparkSession, out_root).append(result, f"{epoch:012d}")
+        BatchTable(result.sparkSession, out_root).append(result, stream_batch(epoch))
 
     writer = (rejected_by_day(streams).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
@@ -45,6 +45,8 @@ def start_rejected_by_day(streams: dict[DatasetContract, DataFrame], out_root: s
 
 
 def latest_result(spark: SparkSession, out_root: str) -> DataFrame | None:
-    versions = BatchTable(spark, out_root)
-    newest = versions.read(versions.ids()[-1:])
-    return None if newest is None else newest.drop(BATCH)
+    results = BatchTable(spark, out_root).read()
+    if results is None:
+        return None
+    newest = results.agg(F.max(BATCH)).first()[0]
+    return results.where(F.col(BATCH) == newest).drop(BATCH)

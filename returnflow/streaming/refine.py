@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from returnflow.config import DEFAULT_AS_OF
+from returnflow.plans.batches import stream_batch
 from returnflow.plans.incremental import MonthStore, apply_batch
 
 
@@ -22,7 +23,7 @@ def _refresh_batch(store: MonthStore, as_of: date):
     def run(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            apply_batch(batch.sparkSession, store, batch, f"{epoch:012d}", as_of)
+            apply_batch(batch.sparkSession, store, batch, stream_batch(epoch), as_of)
         finally:
             batch.unpersist()
     return run

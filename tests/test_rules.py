@@ -164,3 +164,19 @@ def test_sign_is_read_before_rounding(spark):
     rows = spark.createDataFrame(cases, "text string, below boolean").withColumn(
         "found", is_negative("text", formatted=True))
     assert [r["found"] for r in rows.collect()] == [below for _, below in cases]
+
+
+def test_negatives_with_blanks_at_either_end(spark):
+    """A cast ignores these blanks, so the sign test has to as well."""
+    from returnflow.contracts import CONTRACTS
+    from returnflow.plans.layers import quarantine_layer
+
+    for c in CONTRACTS:
+        for value in ("-500\t", "\t-500", " \r\n-500 ", "\t-0.004"):
+            fields = {x: "1" for x in c.data_columns} | {
+                "INSTITUTIONCODE": "ABC-001", "REPORTINGDATE": "1/31/2025", c.negative_checks[0]: value}
+            row = spark.createDataFrame([("a.csv", c.name, *fields.values())],
+                                        "_source_file string, _dataset_type string, " + ", ".join(f"{x} string" for x in fields))
+            row = row.selectExpr("*", "timestamp'2025-02-01' AS _ingested_at")
+            reasons = [r["_quarantine_reason"] for r in quarantine_layer(row, c).collect()]
+            assert len(reasons) == 1 and reasons[0].startswith("Negative"), (c.name, value)

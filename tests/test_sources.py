@@ -305,7 +305,7 @@ def test_month_store_survives_crashes_and_rejected_batches(spark, small, tmp_pat
     store = MonthStore(spark, str(tmp_path), ATM)
     assert apply_batch(spark, store, rows.withColumn("INSTITUTIONCODE", F.lit(None).cast("string")), "0") is None
     for table in ("quarantine", "accepted"):  # what a crashed write leaves
-        crashed = tmp_path / table / "_batch_id=1" / "_attempt=0"
+        crashed = tmp_path / table / ".spark-staging-1" / "_batch_id=1"
         crashed.mkdir(parents=True)
         (crashed / "part-0.parquet").write_bytes(b"half")
     good = spark.createDataFrame([("a.csv", datetime(2025, 2, 1), ATM.name, "ABC-001", "1/31/2025", "1", "Lagos", "1", "1", "1", None)],
@@ -313,6 +313,7 @@ def test_month_store_survives_crashes_and_rejected_batches(spark, small, tmp_pat
     for _ in range(2):
         apply_batch(spark, store, good, "1")
     assert current_silver(store).count() == 1
+    assert store.batches("accepted").read().count() == 1
 
 
 def test_drop_folder_run_takes_workbooks_and_records_the_run(spark, tmp_path):
@@ -332,3 +333,64 @@ def test_drop_folder_run_takes_workbooks_and_records_the_run(spark, tmp_path):
     assert spark.read.parquet(str(layers / "_runs")).count() == 3
     aside = {r.file_name for r in spark.read.parquet(str(layers / "_set_aside")).collect()}
     assert aside == {"notes.csv", "broken_card.xlsx"}
+
+
+def test_mail_names_with_accents_are_read():
+    from returnflow.sources.mail import attachment_rows
+
+    # A made-up message; its attachment is called "Relevé ATM.csv".
+    raw = ("Content-Type: multipart/mixed; boundary=x\r\n\r\n--x\r\nContent-Type: text/csv\r\n"
+           "Content-Disposition: attachment; filename=\"=?utf-8?B?UmVsZXbDqSBBVE0uY3N2?=\"\r\n\r\nA,B\r\n1,2\r\n--x--\r\n")
+    assert list(attachment_rows(7, raw)) == [(7, "Relev\u00e9 ATM.csv", 1, [("A", "1"), ("B", "2")], None)]
+
+
+def test_odd_json_bodies_keep_the_others(spark):
+    from returnflow.sources.api import unwrap_envelope
+
+    # Made-up bodies: half an emoji, deep nesting, a huge number, numbers within a list.
+    bodies = ['[{"a": "\\ud83d", "b": 1.50}]', '{"a": ' + "[" * 100_000 + "]" * 100_000 + "}", '{"a": ' + "9" * 5000 + "}",
+              '{"a": [1.0, {"b": -2e3}, "3", true, null]}', '{"data": [{"a": "\\ud83d\\ude00"}]}']
+    rows = spark.createDataFrame([(k, "x", 200, b) for k, b in enumerate(bodies)],
+                                 "response_id long, dataset string, http_status int, body string")
+    got = {r.response_id: r.record for r in unwrap_envelope(rows).collect()}
+    assert got == {0: {"a": "\ufffd", "b": "1.50"}, 2: {"a": "9" * 5000}, 3: {"a": '[1.0,{"b":-2e3},"3",true,null]'},
+                   4: {"a": "\U0001f600"}}
+
+
+def test_reconciliation_notices_a_reader_that_skips(spark, tmp_path, monkeypatch):
+    from returnflow.plans import ingest
+
+    for k in range(3):
+        _return_file(tmp_path, f"ABC-001_ATM_{k}.csv", ATM.data_columns)
+    bronze = BronzeStore(spark, str(tmp_path / "bronze"))
+    assert ingest.reconcile_batch(spark, str(tmp_path), ATM.name, bronze) == (ATM.name, 3, 3, True)
+    whole = ingest.read_csv_folder
+    monkeypatch.setattr(ingest, "read_csv_folder", lambda *a: whole(*a).where("file_name NOT LIKE '%_1.csv'"))
+    assert ingest.reconcile_batch(spark, str(tmp_path), ATM.name, bronze) == (ATM.name, 3, 2, False)
+
+
+def test_stream_fails_on_a_file_it_cannot_open(spark, tmp_path):
+    from returnflow.streaming.ingest import must_open
+
+    _return_file(tmp_path, "ABC-001_ATM.csv", ATM.data_columns)
+    assert must_open(spark, [str(tmp_path / "ABC-001_ATM.csv")])
+    with pytest.raises(OSError, match="cannot be opened"):
+        must_open(spark, [str(tmp_path / "ABC-001_ATM.csv"), str(tmp_path / "gone.csv")])
+
+
+def test_calls_are_made_once(spark, tmp_path):
+    from returnflow.sources.api import fetch
+
+    class Counting:
+        """A made-up endpoint that leaves a mark for every call."""
+
+        def get(self, request):
+            import tempfile
+            tempfile.mkstemp(dir=request.context["marks"])
+            return 200, "[]"
+
+    calls = spark.createDataFrame([(k, "x", "http://invalid", "{}", str(tmp_path)) for k in range(4)],
+                                  "response_id long, dataset string, endpoint string, params string, marks string")
+    answers = fetch(calls, Counting())
+    assert answers.count() == answers.where("ok").count() == 4
+    assert len(list(tmp_path.iterdir())) == 4
