@@ -20,7 +20,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -31,6 +31,7 @@ _SENTENCE = re.compile(rb"[^.!?\n]*[.!?\n]+[ \t\r]*|[^.!?\n]+")
 _CLAUSE = re.compile(rb"[^,;:|]*[,;:|]+[ \t\r]*|[^,;:|]+")
 _WORD = re.compile(rb"\s*\S+\s*")
 _LONG_CHARS = 120
+_SAMPLED, _SHARE, _FEW = 64, 2000, 20
 _NEARBY = 8                        # words among which one ends a piece
 _WHOLE_WORDS = 2 * _NEARBY - 1     # of a sentence or clause that need not be divided
 
@@ -119,6 +120,30 @@ def _without(text_at: int, spans_at: int, names: list[str]):
     return by_batch(make)
 
 
+def _later_spans(found: DataFrame) -> DataFrame:
+    """All occurrences of a span but the first.
+
+    Spans meet in one shuffle.  The few that hold over 1 in ``_SHARE`` of all
+    rows would each fill a task; their first places are found apart and sent to
+    all tasks.  A sample tells which they are, and either way is exact.
+    """
+    place, sample = F.struct("doc_id", "first"), F.pmod(F.xxhash64("doc_id", "first"), F.lit(_SAMPLED)) == 0
+    many = max(_FEW, found.count() // (_SAMPLED * _SHARE))
+    common = F.broadcast(materialize(                                    # _SHARE rows at most
+        found.where(sample).groupBy("span").count().where(F.col("count") > many).select("span")))
+    firsts = found.join(common, "span").groupBy("span").agg(F.min(place).alias("kept"))
+    held = found.join(F.broadcast(firsts), "span")
+    rest = found.join(common, "span", "left_anti").withColumn("kept", F.min(place).over(Window.partitionBy("span")))
+    return rest.unionByName(held).where(place != F.col("kept")).select("doc_id", "first", "last")
+
+
+def _free(name: str, columns: list[str]) -> str:
+    """A name like ``name`` that no column has."""
+    while name in {c.lower() for c in columns}:
+        name += "_"
+    return name
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 20, long_words: int = 50) -> DataFrame:
     """The documents with repeated passages cut out of ``text``.
 
@@ -130,16 +155,15 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, long_words: int = 50) -
     docs = docs.drop("n_sentences", "removed_sentences")
     found = materialize(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                         .mapInArrow(_span_rows(min_words, long_words), "span long, doc_id long, first int, last int"))
-    place = F.struct("doc_id", "first")
-    repeated = found.groupBy("span").agg(F.min(place).alias("_kept"), F.count("*").alias("_n")).where("_n > 1")
-    later = (found.join(repeated, "span").where(place != F.col("_kept"))
-             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("first", "last")).alias("_spans")))
-    rows = docs.join(later, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    doc, gone = _free("_doc", docs.columns), _free("_spans", docs.columns)
+    later = (_later_spans(found).groupBy(F.col("doc_id").alias(doc))
+             .agg(F.collect_set(F.struct("first", "last")).alias(gone)))
+    rows = docs.join(later, F.col("doc_id") == F.col(doc), "left").drop(doc)
     rows = rows.withColumn("text", F.col("text").cast("string"))
-    kept = [f for f in rows.schema.fields if f.name != "_spans"]
+    kept = [f for f in rows.schema.fields if f.name != gone]
     schema = StructType([*kept, StructField("n_sentences", LongType()), StructField("removed_sentences", LongType())])
     return rows.mapInArrow(
-        _without(rows.columns.index("text"), rows.columns.index("_spans"), schema.names), schema)
+        _without(rows.columns.index("text"), rows.columns.index(gone), schema.names), schema)
 
 
 def documents_without_repeats(spark, folder: str) -> DataFrame:

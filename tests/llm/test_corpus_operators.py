@@ -153,6 +153,18 @@ def test_repeated_passages_keep_their_first_place(spark):
         assert b"".join(passages.sentences(data)) == data
 
 
+def test_very_common_spans_give_the_same_texts(spark, monkeypatch):
+    """Every text holds one common passage; some share others.  Helper columns may clash with the table's."""
+    common, others = prose(900, 60), [prose(901 + k, 40) for k in range(9)]
+    rows = [(k, f"{prose(k, 30)} {common} {others[k % 9] if k % 2 else ''}", k, k) for k in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, _spans int, _doc int").repartition(4)
+    whole = {tuple(r) for r in passages.remove_repeats(texts).collect()}
+    monkeypatch.setattr(passages, "_SAMPLED", 1)
+    monkeypatch.setattr(passages, "_FEW", 50)
+    assert {tuple(r) for r in passages.remove_repeats(texts).collect()} == whole
+    assert sum(" ".join(common.split()[10:50]) in r[1] for r in whole) == 1 and len(whole) == 200
+
+
 def test_repeats_within_unpunctuated_text_go(spark):
     """Passages of 51 words with few or no marks, set into the middle of other sentences."""
     plain = [re.sub(r"[^\w\s]", "", prose(800 + k, 400)).split() for k in range(80)]
