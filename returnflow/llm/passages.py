@@ -129,12 +129,13 @@ def _later_spans(found: DataFrame) -> DataFrame:
     """
     place, sample = F.struct("doc_id", "first"), F.pmod(F.xxhash64("doc_id", "first"), F.lit(_SAMPLED)) == 0
     many = max(_FEW, found.count() // (_SAMPLED * _SHARE))
-    common = F.broadcast(materialize(                                    # _SHARE rows at most
-        found.where(sample).groupBy("span").count().where(F.col("count") > many).select("span")))
-    firsts = found.join(common, "span").groupBy("span").agg(F.min(place).alias("kept"))
-    held = found.join(F.broadcast(firsts), "span")
-    rest = found.join(common, "span", "left_anti").withColumn("kept", F.min(place).over(Window.partitionBy("span")))
-    return rest.unionByName(held).where(place != F.col("kept")).select("doc_id", "first", "last")
+    common = [r["span"] for r in found.where(sample).groupBy("span").count().where(F.col("count") > many).collect()]  # _SHARE at most
+    firsts = found.where(F.col("span").isin(common)).groupBy("span").agg(F.min(place).alias("kept"))
+    marked = (found.join(F.broadcast(firsts), "span", "left")
+              .withColumn("later", F.when(F.col("kept").isNotNull(), place != F.col("kept"))).drop("kept"))
+    same = Window.partitionBy("span", F.when(F.col("later").isNotNull(), F.xxhash64("doc_id", "first")))
+    return (marked.withColumn("later", F.coalesce("later", place != F.min(place).over(same)))
+            .where("later").select("doc_id", "first", "last"))
 
 
 def _free(name: str, columns: list[str]) -> str:
