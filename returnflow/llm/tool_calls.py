@@ -22,12 +22,13 @@ from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnflow.llm.text import by_batch
 from returnflow.session import materialize
 
+_DIGITS = 4000               # longer whole numbers are read as floating-point ones
 _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "object": dict, "array": list,
           "null": type(None)}
 # Keywords by what they hold: schemas by name, a list of schemas, one schema, or plain values.
@@ -191,7 +192,10 @@ def _schema(text: str):
 
 def _check(value, text: str) -> str | None:
     """What is wrong with the arguments or with the schema itself."""
-    schema, keyword = _schema(text)
+    try:
+        schema, keyword = _schema(text)
+    except (ValueError, RecursionError):
+        return "schema is not JSON"
     if keyword:
         return f"schema keyword {keyword} is not supported"
     try:
@@ -200,13 +204,30 @@ def _check(value, text: str) -> str | None:
         return "schema keyword $ref is not supported"       # it refers to itself without end
 
 
+def _integer(text: str) -> int | float:
+    return int(text) if len(text) < _DIGITS else float(text)
+
+
 def _load(text: str | None):
+    """The value of a JSON text, None for other text; half a character becomes U+FFFD."""
     try:
-        return json.loads(text or "")
+        value = json.loads(text or "", parse_int=_integer)
+        if "\\ud" in (text or "").lower():
+            whole = json.dumps(value, ensure_ascii=False).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+            value = json.loads(whole)
+        return value
     except (ValueError, RecursionError):
         return None
 
 
+def _written(value) -> str | None:
+    """Canonical JSON; None for what is nested too deeply."""
+    try:
+        return canonical(value)
+    except RecursionError:
+        return None
+
+
 def _events(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The calls and results in messages; other text has none."""
     rows = []
@@ -215,14 +236,15 @@ def _events(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not isinstance(value, dict):
             continue
         if role == "tool" and isinstance(value.get("tool_call_id"), str):
-            rows.append((conv, turn, 0, value["tool_call_id"], None, None, None, canonical(value.get("content"))))
+            rows.append((conv, turn, 0, value["tool_call_id"], None, None, None, _written(value.get("content"))))
         calls = value.get("tool_calls") if role == "assistant" else None
         for place, call in enumerate(calls if isinstance(calls, list) else []):
             if isinstance(call, dict) and isinstance(call.get("id"), str):
                 given = call.get("arguments")
                 given = _load(given) if isinstance(given, str) else given
-                rows.append((conv, turn, place, call["id"], str(call.get("name")), canonical(given),
-                             sorted({*references(given)} - {call["id"]}), None))
+                arguments = _written(given)
+                needs = [] if arguments is None else sorted({*references(given)} - {call["id"]})
+                rows.append((conv, turn, place, call["id"], str(call.get("name")), arguments, needs, None))
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.list_(pa.string()), pa.string()]
     columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
     return pa.RecordBatch.from_arrays(
@@ -254,11 +276,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     ``messages`` has ``conv_id, turn, role, text``, ``tools`` has ``tool`` and
     ``schema`` (JSON).  Messages that aren't JSON objects have no calls.  Of
-    calls with one identifier in a conversation the first counts, and of
-    results the first after the call.  Returns ``conv_id, step, turn, place,
+    calls with one identifier in a conversation the first is linked, with the
+    first result after it; the others have a row and no step.  Returns ``conv_id, step, turn, place,
     call_id, status, record``; ordered by these, calls follow what they need.
-    ``status`` is ``linked``, ``no result``, ``circular``, ``unknown tool`` or
-    what is wrong with the arguments, or the schema's keyword that can't be checked.
+    ``status`` is ``linked``, ``no result``, ``circular``, ``unknown tool``,
+    ``repeated identifier``, ``nested too deeply`` or what is wrong with the arguments, or the schema's keyword that can't be checked.
     """
     events = materialize(messages.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"),
@@ -267,25 +289,28 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
                                        "arguments string, needs array<string>, result string"))
     key = ["conv_id", "call_id"]
     events = events.where("conv_id is not null")
-    calls = (events.where("tool is not null").groupBy(*key)
-             .agg(F.min(F.struct("turn", "place", "tool", "arguments", "needs")).alias("call")).select(*key, "call.*"))
-    calls = _with_steps(materialize(calls))
+    order = Window.partitionBy(*key).orderBy("turn", "place", "tool", "arguments")
+    every = materialize(events.where("tool is not null").select(*key, "turn", "place", "tool", "arguments", "needs",
+                                                                F.row_number().over(order).alias("nth")))
+    calls = _with_steps(every.where("nth = 1"))
     results = (events.where("tool is null").select(*key, F.col("turn").alias("_at"), "result")
                .join(calls.select(*key, "turn"), key).where(F.col("_at") > F.col("turn"))
                .groupBy(*key).agg(F.min(F.struct("_at", "result")).alias("_first")).select(*key, "_first.result"))
     tools = tools.where("tool is not null").groupBy("tool").agg(F.min("schema").alias("schema"))
-    linked = calls.join(results, key, "left").join(tools, "tool", "left")
+    linked = (calls.join(results, key, "left").unionByName(every.where("nth > 1"), allowMissingColumns=True)
+              .join(tools, "tool", "left"))
 
     @F.pandas_udf("status string, record string")
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for call, tool, arguments, schema, result, step in rows.itertuples(index=False, name=None):
-            given = json.loads(arguments)
-            status = ("unknown tool" if schema is None else _check(given, schema)
+        for call, tool, arguments, schema, result, step, nth in rows.itertuples(index=False, name=None):
+            given = None if arguments is None else json.loads(arguments)
+            status = ("repeated identifier" if nth > 1 else "nested too deeply" if arguments is None
+                      else "unknown tool" if schema is None else _check(given, schema)
                       or ("circular" if pd.isna(step) else "no result" if result is None else "linked"))
             out.append((status, canonical({"arguments": given, "id": call, "name": tool,
                                            "result": None if result is None else json.loads(result)})))
         return pd.DataFrame(out, columns=["status", "record"])
 
-    done = finish(F.struct("call_id", "tool", "arguments", "schema", "result", F.col("step").cast("double").alias("step")))
+    done = finish(F.struct("call_id", "tool", "arguments", "schema", "result", F.col("step").cast("double").alias("step"), "nth"))
     return linked.withColumn("_done", done).select("conv_id", "step", "turn", "place", "call_id", "_done.*")

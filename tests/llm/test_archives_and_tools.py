@@ -87,3 +87,21 @@ def test_arguments_are_checked_by_all_keywords(schema, good, bad):
     assert [tool_calls._check({"x": value}, text) for value in good] == [None] * len(good)
     assert all(tool_calls._check({"x": value}, text) for value in bad)
     assert tool_calls._check({"x": {"$result": "a"}}, text) is None or not good
+
+
+def test_odd_messages_leave_the_other_calls(spark):
+    """Made-up messages: half an emoji, deep nesting, a huge number, a repeated identifier, a schema that is not JSON."""
+    def call(name: str, arguments: str, tool: str = "look") -> str:
+        return f'{{"tool_calls": [{{"id": "{name}", "name": "{tool}", "arguments": {arguments}}}]}}'
+
+    rows = [(1, 0, "assistant", call("a", '{"q": "\\ud83d"}')), (1, 1, "tool", '{"tool_call_id": "a", "content": "\\ud83d ok"}'),
+            (1, 2, "assistant", call("b", '{"q": ' + "[" * 1500 + "]" * 1500 + "}")),
+            (1, 3, "assistant", call("c", '{"q": ' + "9" * 5000 + "}")), (1, 4, "assistant", call("a", "{}")),
+            (1, 5, "assistant", call("d", "{}", "broken")), (1, 6, "assistant", call("e", "[" * 200_000))]
+    tools = spark.createDataFrame([("look", '{"type": "object"}'), ("broken", "{")], "tool string, schema string")
+    found = {(r["call_id"], r["turn"]): r for r in tool_calls.link_tool_calls(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tools).collect()}
+    assert {k: r["status"] for k, r in found.items()} == {
+        ("a", 0): "linked", ("b", 2): "nested too deeply", ("c", 3): "no result", ("a", 4): "repeated identifier",
+        ("d", 5): "schema is not JSON"}
+    assert found["a", 0]["record"] == '{"arguments":{"q":"�"},"id":"a","name":"look","result":"� ok"}'
