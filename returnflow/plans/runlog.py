@@ -16,6 +16,7 @@ from returnflow.sources.tables import read_table
 
 FIELD_SEPARATOR = r" \| "
 COMPLETE_PREFIX = "Pipeline complete in "
+RUN_ENDS = (COMPLETE_PREFIX, "Full pipeline completed in ", "Pipeline FAILED")
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -79,3 +80,28 @@ def failure_summary(records: DataFrame) -> DataFrame:
 def log_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Failures and warnings per dataset and month from the run logs."""
     return failure_summary(parse_audit_log(spark, folder))
+
+
+def open_runs(records: DataFrame, limit: str = "30 minutes") -> DataFrame:
+    """Runs that neither completed nor reported a failure, with the last thing they logged.
+
+    A run is a series of lines of one host and dataset in which neighbours are
+    at most ``limit`` apart; it may span several log files.
+    """
+    ended = F.lit(False)
+    for start in RUN_ENDS:
+        ended = ended | F.col("message").startswith(start)
+    last = F.max(F.struct("ts", "log_file", "line_no", "stage", "message"))
+    host = F.substring_index("log_file", "/", 1)
+    # A session ends just after the limit, so that lines exactly the limit apart belong together.
+    runs = (records.where("ts IS NOT NULL AND institution IS NOT NULL")
+            .groupBy(host.alias("host"), "institution", F.session_window("ts", f"{limit} 1 microsecond"))
+            .agg(F.min("ts").alias("started"), F.max("ts").alias("last_seen"), F.count("*").alias("lines"),
+                 last.alias("last"), F.coalesce(F.bool_or(ended), F.lit(False)).alias("ended")))
+    return runs.where("NOT ended").select("host", "institution", "started", "last_seen", "lines",
+                                          F.col("last.stage").alias("last_stage"), F.col("last.message").alias("last_message"))
+
+
+def unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs in the logs that stopped without a word."""
+    return open_runs(parse_audit_log(spark, folder))
