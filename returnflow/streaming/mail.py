@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from returnflow.plans.batches import BATCH, BatchTable, stream_batch
 from returnflow.session import utc_now
-from returnflow.sources.mail import mail_attachments
+from returnflow.sources.mail import ATTACHMENT_SCHEMA, mail_attachments
 
 
 class MailboxStore:
@@ -50,6 +50,6 @@ def start_mail_poll(messages: DataFrame, store: MailboxStore, checkpoint: str,
     return writer.start()
 
 
-def stored_attachments(store: MailboxStore) -> DataFrame | None:
+def stored_attachments(store: MailboxStore) -> DataFrame:
     rows = store.attachments.read()
-    return None if rows is None else rows.drop(BATCH)
+    return store.attachments.spark.createDataFrame([], ATTACHMENT_SCHEMA) if rows is None else rows.drop(BATCH)
