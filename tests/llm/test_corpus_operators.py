@@ -212,18 +212,36 @@ def test_unigram_scores_and_class_model(docs):
         assert row["train_tokens"] == total and row["score"] < 0
 
 
-def test_class_model_is_a_distribution():
-    """All frequent words and, per ending, its known words and one unknown add up to one."""
+def test_class_scores_equal_a_plain_recomputation(docs, monkeypatch):
+    """Every word has one class, and class steps and words in their class are counted over all training texts."""
     import numpy as np
 
-    units = language_model.Units([b"a", b"b"])
-    draw = np.random.default_rng(0)
-    bigrams = draw.integers(0, 5, (units.size, units.size)).astype(float)
-    model = language_model.ClassModel(units, language_model.exchange_classes(bigrams, 5), bigrams, np.zeros(3),
-                                      np.zeros(units.size - 3))
-    in_class = np.array([model.unit[k] + (np.log10(bigrams[:, k].sum() + 1) if k > 2 else 0) for k in range(units.size)])
-    for start in range(model.transition.shape[0]):
-        assert (10 ** (model.transition[start][model.of] + in_class)).sum() == pytest.approx(1)
+    monkeypatch.setattr(language_model, "_SEED_WORDS", 20)
+    learned = docs.where("doc_id % 2 = 0").select("text")
+    tokens = [words(t) for t in TEXTS]
+    counts = Counter(w for t in tokens[::2] for w in t)
+    keys = {w: language_model.word_keys([w.encode()])[0][0] for w in {w for t in tokens for w in t}}
+    top = sorted(counts, key=lambda w: (-counts[w], keys[w]))[:20]
+    classes, _ = language_model.learn_classes(learned, np.array([keys[w] for w in top], np.uint64))
+    of = {w: int(classes.of(np.array([k], np.uint64))[0]) for w, k in keys.items()}
+    own = [w for w in counts if classes.table[int(keys[w]) >> 40]]
+    assert set(own) == {w for w in counts if counts[w] >= 5} | set(top)
+
+    steps, size = Counter(), Counter()
+    for text in tokens[::2]:
+        row = [0, *(of[w] for w in text), 0]
+        steps.update(zip(row[:-1], row[1:], strict=True))
+        size.update(row[1:])
+    distinct = Counter(of[w] for w in counts)
+    left = Counter()
+    for (before, _), n in steps.items():
+        left[before] += n
+    rows = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
+    for k, text in enumerate(tokens):
+        row = [0, *(of[w] for w in text), 0]
+        score = sum(math.log10((steps[pair] + 0.5) / (left[pair[0]] + 24)) for pair in zip(row[:-1], row[1:], strict=True))
+        score += sum(math.log10((counts[w] + 1) / (size[of[w]] + distinct[of[w]] + 1)) for w in text)
+        assert rows[3 * k] == pytest.approx(score)
 
 
 def test_token_counts_equal_the_unigram_tokenizer(docs):
