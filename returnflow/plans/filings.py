@@ -38,6 +38,13 @@ US_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def date_format(name: str):
+    """How a reporting date is written: ``us``, ``iso``, ``other`` or ``null``."""
+    raw = F.col(name)
+    return (F.when(raw.isNull(), "null").when(raw.rlike(US_DATE), "us")
+            .when(raw.rlike(ISO_DATE), "iso").otherwise("other"))
+
+
 def _readable_date(as_of: date):
     """The reporting date when rule 2 accepts it (parses and is not after ``as_of``)."""
     d = parse_report_date(REPORT_DATE)
@@ -100,10 +107,7 @@ def duplicate_loads(spark: SparkSession, folder: str) -> DataFrame:
 def date_format_profile(spark: SparkSession, folder: str,
                         as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How reporting dates are written per dataset, and how many parse or lie in the future."""
-    raw = F.col(REPORT_DATE)
-    fmt = (F.when(raw.isNull(), "null").when(raw.rlike(US_DATE), "us")
-           .when(raw.rlike(ISO_DATE), "iso").otherwise("other"))
-    rows = _raw_all(spark, folder, fmt.alias("format"), parse_report_date(REPORT_DATE).alias("d"))
+    rows = _raw_all(spark, folder, date_format(REPORT_DATE).alias("format"), parse_report_date(REPORT_DATE).alias("d"))
     return rows.groupBy("dataset_type", "format").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("d").alias("parsed"),
