@@ -102,9 +102,10 @@ def anomaly_scores(filed: DataFrame) -> DataFrame:
 
     Where most values are equal the median deviation is zero and the mean
     deviation takes its place, so a jump after a constant history stands out.
+    ``filed`` is computed once and stored, as every median reads it several times.
     """
-    f = filed.where(F.col("value").isNotNull()).withColumn(
-        "lv", F.signum("value") * F.log1p(F.abs("value")))
+    f = materialize(filed.where(F.col("value").isNotNull()).withColumn(
+        "lv", F.signum("value") * F.log1p(F.abs("value"))))
     history, peers = ["dataset_type", "measure", "institution_id"], ["dataset_type", "measure", "month"]
     scored = f.join(_robust_z(f, history, "own"), history).join(_robust_z(f, peers, "peer"), peers)
 

@@ -79,6 +79,19 @@ def test_jump_after_constant_history_is_flagged(spark):
     assert [r.value for r in insights.anomaly_scores(filed).collect() if r.flagged] == [5e6]
 
 
+def test_filings_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value: float) -> float:
+        seen.add(1)
+        return value
+    rows = [("d", "ABC-001", m, "amount", float(i)) for i, m in enumerate(_months(2024, 12))]
+    filed = spark.createDataFrame(rows, "dataset_type string, institution_id string, month date, measure string, value double")
+    counted = filed.withColumn("value", F.udf(count, "double").asNondeterministic()("value"))
+    assert len(insights.anomaly_scores(counted).collect()) == 12
+    assert seen.value == 12
+
+
 def test_segments_cover_every_filer(spark, small):
     seg = insights.filer_segments(spark, small, k=3)
     rows = seg.collect()
