@@ -87,6 +87,15 @@ def test_retention_removes_only_the_stores_own_snapshots(spark, tmp_path):
     assert retain_newest(store, left).where("expired").count() == 0
 
 
+def test_many_snapshots_are_written_by_many_tasks(spark):
+    day = datetime(2025, 1, 1)
+    store = SnapshotStore(spark)
+    store.add(spark.createDataFrame([(f"x/{k}", "a", "gold", day) for k in range(60)],
+                                    "snapshot_path string, dataset string, layer string, created_at timestamp").coalesce(1))
+    names = [path.rsplit("/", 1)[-1] for path in spark.read.parquet(store.root).inputFiles()]
+    assert len(names) == 60 and len({name[:10] for name in names}) > 8
+
+
 def test_unfinished_runs_equal_a_plain_search(spark, medium):
     from returnflow.plans import runlog
 
