@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import csv
 import io
 import os
 import tempfile
@@ -394,3 +395,43 @@ def test_calls_are_made_once(spark, tmp_path):
     answers = fetch(calls, Counting())
     assert answers.count() == answers.where("ok").count() == 4
     assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_headers_of_many_files_are_read_by_executors(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "many files+"
+    (folder / "archive=1").mkdir(parents=True)
+    want = {}
+    for n in range(40):
+        name = f"käse {n}+%.{'CSV' if n % 2 else 'csv'}"
+        (folder / name).write_bytes(b"\xef\xbb\xbf" * (n % 3 == 0) + f'A, "B,{n}"\r\n1,2\r\n'.encode())
+        (folder / "archive=1" / name).write_text("OTHER\n")
+        want[f"{folder}/{name}"] = next(csv.reader([f'A, "B,{n}"']))
+    (folder / "empty.csv").write_bytes(b"")
+    opened = []
+    monkeypatch.setattr(files, "_first_line", lambda _, path: opened.append(path))
+    for paths in (sorted(want), [*sorted(want), f"{folder}/empty.csv"]):
+        found, unopened = files.csv_headers(spark, paths)
+        assert {p: found[p] for p in want} == {p: tuple(h.strip() for h in names) for p, names in want.items()}
+        assert not unopened
+    assert opened == [f"{folder}/empty.csv"]
+    for n in range(100):
+        (folder / f"later{n}.csv").write_text("C\n")
+    assert files.csv_headers(spark, sorted(want))[0].keys() == want.keys()
+    assert opened == [f"{folder}/empty.csv"]
+    _, unopened = files.csv_headers(spark, [*sorted(want), f"{folder}/gone.csv"])
+    assert f"{folder}/gone.csv" in opened and not unopened
+
+
+def test_folder_scan_takes_only_its_own_files_after_one_listing(spark, tmp_path):
+    folder = tmp_path / "drop x+"
+    (folder / "archive=1").mkdir(parents=True)
+    for name in ("a b+.csv", "B.CSV", ".hidden.csv", "_part.csv", "_x=1.csv", "notes.txt", "archive=1/a.csv"):
+        (folder / name).write_text("A\n" + name)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    for n in range(40):
+        (folder / f"n{n}.csv").write_text(f"A\nn{n}.csv")
+    spark.sparkContext.setJobGroup("plan", "plans a scan")
+    rows = files.scan_folder_files(spark, str(folder), ["A"], [".csv"])
+    assert not jobs("plan")
+    assert {(r.file_name, r.A) for r in rows.collect()} == {(n, n) for n in ("a b+.csv", "B.CSV", *[f"n{n}.csv" for n in range(40)])}
+    assert files.scan_folder_files(spark, str(tmp_path / "absent"), ["A"]).isEmpty()
