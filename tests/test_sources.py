@@ -422,6 +422,26 @@ def test_headers_of_many_files_are_read_by_executors(spark, tmp_path, monkeypatc
     assert f"{folder}/gone.csv" in opened and not unopened
 
 
+def test_many_csv_files_with_several_headers_are_one_scan(spark, tmp_path):
+    folder = tmp_path / "many x+"
+    (folder / "archive").mkdir(parents=True)
+    want = {}
+    for n in range(120):
+        name = f"it's {n}+\\%.csv"
+        names = [("A", "B"), ("B", "X", "A"), ("X", "A")][n % 3]
+        (folder / name).write_text(",".join(names) + "\n" + ",".join(f"{c}{n}" for c in names) + ",surplus\n")
+        (folder / "archive" / name).write_text("A\nold\n")
+        want[f"{folder}/{name}"] = names
+    spark.sparkContext.setJobGroup("plan many", "plans scans")
+    parts = [(0, 120), (0, 80), (10, 119)]
+    chosen = [dict(list(want.items())[first:last]) for first, last in parts]
+    scans = [files.read_csv_files(spark, list(some), ["A", "B"], some) for some in chosen]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan many")
+    for (first, last), rows in zip(parts, scans, strict=True):
+        assert {tuple(r) for r in rows.collect()} == {
+            (f"it's {n}+\\%.csv", f"A{n}", None if n % 3 == 2 else f"B{n}") for n in range(first, last)}
+
+
 def test_folder_scan_takes_only_its_own_files_after_one_listing(spark, tmp_path):
     folder = tmp_path / "drop x+"
     (folder / "archive=1").mkdir(parents=True)
