@@ -7,7 +7,9 @@ import csv
 import io
 import os
 import tempfile
+import time
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -370,6 +372,15 @@ def test_reconciliation_notices_a_reader_that_skips(spark, tmp_path, monkeypatch
     assert ingest.reconcile_batch(spark, str(tmp_path), ATM.name, bronze) == (ATM.name, 3, 2, False)
 
 
+def test_threads_ship_the_package_once(spark, monkeypatch):
+    shipped = []
+    monkeypatch.setattr(files, "_shipped", set())
+    monkeypatch.setattr(spark.sparkContext, "addPyFile", lambda path: (time.sleep(0.2), shipped.append(path)))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(files.ensure_importable, [spark] * 4))
+    assert len(shipped) == 1
+
+
 def test_stream_fails_on_a_file_it_cannot_open(spark, tmp_path):
     from returnflow.streaming.ingest import must_open
 
