@@ -12,6 +12,7 @@ import zipfile
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -466,3 +467,25 @@ def test_folder_scan_takes_only_its_own_files_after_one_listing(spark, tmp_path)
     assert not jobs("plan")
     assert {(r.file_name, r.A) for r in rows.collect()} == {(n, n) for n in ("a b+.csv", "B.CSV", *[f"n{n}.csv" for n in range(40)])}
     assert files.scan_folder_files(spark, str(tmp_path / "absent"), ["A"]).isEmpty()
+
+
+def test_headers_of_many_files_of_any_size_and_encoding(spark, tmp_path):
+    contents = {f"f{i:02d}.csv": b"A,B\r\n1,2\r\n" for i in range(36)}
+    contents |= {  # odd files, made up for the test
+        "bom.csv": "﻿A,C\n1,2\n".encode(), "old_mac.csv": b"A,D\r1,2\r", "latin.csv": b"A,CAF\xc9\n1,2\n",
+        "large.csv": b"A,E\n" + b"1,2\n" * 300_000, "empty.csv": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    headers, unopened = files.csv_headers(spark, files.list_files(spark, str(tmp_path)))
+    found = {os.path.basename(path): names for path, names in headers.items()}
+    assert not unopened and found == {name: ("A", "B") for name in contents} | {
+        "bom.csv": ("A", "C"), "old_mac.csv": ("A", "D"), "latin.csv": ("A", "CAF�"), "large.csv": ("A", "E"), "empty.csv": ()}
+
+
+def test_rows_of_small_files_share_a_batch():
+    names = [f"f{i}.csv" for i in range(40)]
+    given = pa.RecordBatch.from_pydict({"file_name": names, "content": [b"B,A\n1,2\n3\n"] * 39 + [b"\xff"]})
+    batch, = files._columns_decoder(["A", "C"])(iter([given]))
+    rows = batch.to_pylist()
+    assert [(r["file_name"], r["A"], r["C"]) for r in rows[:2]] == [("f0.csv", "2", None), ("f0.csv", None, None)]
+    assert len(rows) == 79 and [r["file_name"] for r in rows if r["error"]] == ["f39.csv"]
