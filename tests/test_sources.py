@@ -472,14 +472,14 @@ def test_folder_scan_takes_only_its_own_files_after_one_listing(spark, tmp_path)
 def test_headers_of_many_files_of_any_size_and_encoding(spark, tmp_path):
     contents = {f"f{i:02d}.csv": b"A,B\r\n1,2\r\n" for i in range(36)}
     contents |= {  # odd files, made up for the test
-        "bom.csv": "﻿A,C\n1,2\n".encode(), "old_mac.csv": b"A,D\r1,2\r", "latin.csv": b"A,CAF\xc9\n1,2\n",
+        "bom.csv": "\ufeffA,C\n1,2\n".encode(), "old_mac.csv": b"A,D\r1,2\r", "latin.csv": b"A,CAF\xc9\n1,2\n",
         "large.csv": b"A,E\n" + b"1,2\n" * 300_000, "empty.csv": b""}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     headers, unopened = files.csv_headers(spark, files.list_files(spark, str(tmp_path)))
     found = {os.path.basename(path): names for path, names in headers.items()}
     assert not unopened and found == {name: ("A", "B") for name in contents} | {
-        "bom.csv": ("A", "C"), "old_mac.csv": ("A", "D"), "latin.csv": ("A", "CAF�"), "large.csv": ("A", "E"), "empty.csv": ()}
+        "bom.csv": ("A", "C"), "old_mac.csv": ("A", "D"), "latin.csv": ("A", "CAF\ufffd"), "large.csv": ("A", "E"), "empty.csv": ()}
 
 
 def test_rows_of_small_files_share_a_batch():
