@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from returnflow.contracts import ATM, MNO
 from returnflow.plans import refresh, rollback
+from returnflow.plans.delivery import prove_delivery
 from returnflow.plans.snapshots import SnapshotStore, retain_newest, snapshot_id
 from returnflow.plans.store import LayerStore
 from returnflow.sources.tables import read_returns
@@ -124,3 +125,21 @@ def test_lines_exactly_the_limit_apart_are_one_run(spark):
     late = [("h/b", 1, datetime(2025, 1, 1, 3, 30, 1), "x", None, None)]
     frame = spark.createDataFrame(rows + late, "log_file string, line_no int, ts timestamp, institution string, stage string, message string")
     assert sorted(r.lines for r in runlog.open_runs(frame).collect()) == [1, 3]
+
+
+def test_delivery_proof_reads_submitted_files_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def marked(value):
+        read.add(1)
+        return value
+
+    columns = ["_source_file", *MNO.data_columns]
+    rows = spark.createDataFrame([(name, *[f"{k}"] * len(MNO.data_columns)) for name in ("a.csv", "b.csv") for k in range(3)],
+                                 ", ".join(f"{c} string" for c in columns))
+    submitted = rows.withColumn("REMARKS", marked("REMARKS"))
+    stored = rows.where("_source_file = 'a.csv' OR REMARKS <> '1'")
+    found = prove_delivery(submitted, stored, MNO).collect()
+    assert sorted(map(tuple, found)) == [("a.csv", 3, 3, 0, 0, True), ("b.csv", 3, 2, 1, 0, False)]
+    assert read.value == 6

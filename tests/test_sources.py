@@ -489,3 +489,32 @@ def test_rows_of_small_files_share_a_batch():
     rows = batch.to_pylist()
     assert [(r["file_name"], r["A"], r["C"]) for r in rows[:2]] == [("f0.csv", "2", None), ("f0.csv", None, None)]
     assert len(rows) == 79 and [r["file_name"] for r in rows if r["error"]] == ["f39.csv"]
+
+
+def test_small_csv_files_read_whole_give_the_rows_of_the_csv_reader(spark, tmp_path, monkeypatch):
+    bodies = {  # odd values, made up for the test
+        "crlf": '1,2,3\r\n"x\r\ny","q""q",\r\n\r\n4,5,6', "lf": '1,a\rb,3\n"x\r\ny",2,3\n , ,\n  \n"","",x\n', "cr": "1,2,3\r4,5,6\r",
+        "widths": "1\n1,2,3,4,5\n,,\n,\n", "inside": '1,a"b,3\n4,"a"b,6\n7,"a"b"c,8\n9,"a" ,b\n', "unclosed": '1,"ab,3\n4,5,6\n',
+        "quotes": '"""a""","""","a,""b"\n"a\nb",c,"d\n\ne"\n', "escapes": '\0x,2,3\n#a,b,c\n\\,"a\\",b\n', "none": ""}
+    for name, body in bodies.items():
+        end = {"crlf": "\r\n", "cr": "\r"}.get(name, "\n")
+        (tmp_path / f"{name}.csv").write_bytes(f"﻿A,B,C{end}{body}".encode())
+    (tmp_path / "latin.csv").write_bytes(b"C,B,A\n1,caf\xe9,3\n")
+
+    def rows():
+        return sorted(map(tuple, files.read_csv_folder(spark, str(tmp_path), ["A", "B", "C"]).collect()), key=repr)
+
+    whole = rows()
+    assert ("crlf.csv", "x\ny", 'q"q', None) in whole and ("latin.csv", "3", "caf�", "1") in whole
+    monkeypatch.setattr(files, "_SMALL_FILE", 0)
+    assert rows() == whole
+
+
+def test_small_csv_files_are_not_opened_by_the_csv_reader(spark, tmp_path):
+    for n in range(3):
+        (tmp_path / f"{n}.csv").write_text(f"A\n{n}\n")
+    (tmp_path / "large.csv").write_text("A\n" + "7\n" * 600_000)
+    rows = files.read_csv_folder(spark, str(tmp_path), ["A"])
+    assert rows.where("file_name <> 'large.csv'").count() == 3 and rows.count() == 600_003
+    small = files.read_csv_files(spark, [f"{tmp_path}/{n}.csv" for n in range(3)], ["A"])
+    assert "FileScan csv" not in small._jdf.queryExecution().toString() and small.count() == 3
