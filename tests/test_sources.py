@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import csv
 import io
+import json
 import os
 import tempfile
 import time
@@ -518,3 +519,12 @@ def test_small_csv_files_are_not_opened_by_the_csv_reader(spark, tmp_path):
     assert rows.where("file_name <> 'large.csv'").count() == 3 and rows.count() == 600_003
     small = files.read_csv_files(spark, [f"{tmp_path}/{n}.csv" for n in range(3)], ["A"])
     assert "FileScan csv" not in small._jdf.queryExecution().toString() and small.count() == 3
+
+
+def test_records_of_many_responses_come_in_bounded_batches():
+    body = json.dumps([{"INSTITUTIONCODE": f"A-{k}", "X": k} for k in range(500)])
+    given = pa.RecordBatch.from_pydict({"response_id": list(range(100)), "dataset": ["atm_distribution"] * 100, "body": [body] * 100})
+    found = list(api._unwrap_batches(iter([given, given.slice(0, 1)])))
+    assert [b.num_rows for b in found] == [10_000] * 5 + [500]
+    assert found[4].to_pylist()[-1] == {"response_id": 99, "dataset": "atm_distribution", "item_no": 499,
+                                        "record": [("INSTITUTIONCODE", "A-499"), ("X", "499")]}
